@@ -218,3 +218,17 @@ def daily_bar_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(add_indicators(stored), panel_path)
     write_table(coverage(stored), audit_path)
     return spark.read.parquet(panel_path)
+
+
+def ingest_bar_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed bar file(s) into the bar table and return the resulting table.
+
+    Runs the ingest stream until every landed file is processed, with its
+    checkpoint and table in a new folder of the shared work folder.
+    """
+    from ..streaming.ingest import read_bar_table, start_ingest
+    root = scratch_path(spark, "bar_stream")
+    query = start_ingest(spark, data_dir, f"{root}/table", f"{root}/checkpoint",
+                         glob="bar_landing.parquet")
+    query.awaitTermination()
+    return read_bar_table(spark, f"{root}/table")
