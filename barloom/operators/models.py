@@ -142,13 +142,16 @@ def _result_table(rows: list[dict]):
     return pa.table(cols, schema=arrow_schema)
 
 
-def _fit_group(table, cfg: RidgeConfig, chunk: int = 512):
-    """All fits and predictions of one key (and step) as result rows."""
+def _fit_group(table, cfg: RidgeConfig, cfg_steps=None, chunk: int = 512):
+    """All fits and predictions of one key, for every retraining step, as result rows.
+
+    The expanding training sets of all steps are prefixes of one sample order,
+    so one running Gram sum serves every fold of every step.
+    """
     import datetime as dt
     symbol = table.column("symbol")[0].as_py()
-    step = table.column("step")[0].as_py() if "step" in table.column_names else None
     table = table.sort_by("date")
-    base = {"symbol": symbol, "step": step}
+    base = {"symbol": symbol, "step": None}
     days = _days(table, "date")
     feats = np.column_stack([_col(table, f) for f in cfg.features])
     target = _col(table, cfg.target)
@@ -157,8 +160,9 @@ def _fit_group(table, cfg: RidgeConfig, chunk: int = 512):
     epoch = dt.date(1970, 1, 1)
     cutoff = (dt.date.fromisoformat(cfg.cutoff) - epoch).days
     if m <= 0:
-        return _result_table([{**base, "fold": 0, "kind": "model", "n_train": 0,
-                               "status": "error", "error": "no samples"}])
+        return _result_table([{**base, "step": st, "fold": 0, "kind": "model", "n_train": 0,
+                               "status": "error", "error": "no samples"}
+                              for st in (cfg_steps or [None])])
     label_days = days[look_back:]
     if cfg.split == "date":
         is_train = label_days < cutoff
@@ -183,29 +187,38 @@ def _fit_group(table, cfg: RidgeConfig, chunk: int = 512):
     scaler = {"feature_min": lo.tolist(), "feature_max": hi.tolist(),
               "close_min": tlo, "close_max": thi}
     test_idx = np.flatnonzero(~is_train)
-    folds: list[tuple[int, int]] = []
-    if len(test_idx):
-        first = int(test_idx[0])
-        size = len(test_idx) if step is None else int(step)
-        for start in range(first, m, size):
-            folds.append((start, min(start + size, m)))
-    train_end = first if len(test_idx) else m_train
-    plan = folds if folds else [(train_end, train_end)]
+    first = int(test_idx[0]) if len(test_idx) else m_train
+    steps = cfg_steps if cfg_steps else [None]
+    # Fold plan per step: (start, stop) sample ranges; a fit without test samples
+    # trains on every training sample and predicts nothing.
+    plans: dict = {}
+    for st in steps:
+        if not len(test_idx):
+            plans[st] = [(first, first)]
+        else:
+            size = (m - first) if st is None else int(st)
+            plans[st] = [(a, min(a + size, m)) for a in range(first, m, size)]
+    events = sorted({(a, st, f, z) for st, pl in plans.items() for f, (a, z) in enumerate(pl)},
+                    key=lambda e: (e[0], -1 if e[1] is None else e[1]))
     gram = _RunningGram(samples.view.shape[1] * samples.view.shape[2])
     added = 0
     out: list[dict] = []
     span = thi - tlo if np.isfinite(thi - tlo) else 0.0
-    for fold, (start, stop) in enumerate(plan):
+    solved: dict[int, tuple[float, np.ndarray, float]] = {}
+    for start, st, fold, stop in events:
         while added < start:
             nxt = min(added + chunk, start)
             gram.add(samples.block(added, nxt), y_all[added:nxt])
             added = nxt
-        row = {**base, "fold": fold, "kind": "model", "n_train": gram.n, **scaler}
+        tag = {"symbol": symbol, "step": st}
+        row = {**tag, "fold": fold, "kind": "model", "n_train": gram.n, **scaler}
         if gram.n == 0:
             out.append({**row, "status": "error", "error": "no training samples"})
             continue
         try:
-            b, w, loss = gram.solve(cfg.penalty)
+            if start not in solved:
+                solved[start] = gram.solve(cfg.penalty)
+            b, w, loss = solved[start]
         except np.linalg.LinAlgError as exc:
             out.append({**row, "status": "error", "error": f"fit failed: {exc}"})
             continue
@@ -216,7 +229,7 @@ def _fit_group(table, cfg: RidgeConfig, chunk: int = 512):
             pred = b + samples.block(a, z) @ w
             truth = target[look_back + a: look_back + z]
             for i in range(z - a):
-                out.append({**base, "fold": fold, "kind": "prediction",
+                out.append({**tag, "fold": fold, "kind": "prediction",
                             "label_date": epoch + dt.timedelta(days=int(label_days[a + i])),
                             "y_true": float(truth[i]),
                             "y_pred": float(pred[i] * span + tlo)})
@@ -241,12 +254,11 @@ def ridge_pass(rows: DataFrame, cfg: RidgeConfig,
     step: fold f refits on every sample before its first test sample.
     Returns model rows (``kind = 'model'``) and prediction rows.
     """
+    step_list = [int(s) for s in steps] if steps else None
+
     def run(table):
-        return _fit_group(table, cfg)
+        return _fit_group(table, cfg, step_list)
 
-    if steps:
-        rows = rows.withColumn("step", F.explode(F.array(*[F.lit(int(s)) for s in steps])))
-        return rows.groupBy("symbol", "step").applyInArrow(run, RESULT_SCHEMA)
     return rows.groupBy("symbol").applyInArrow(run, RESULT_SCHEMA)
 
 

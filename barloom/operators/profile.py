@@ -102,29 +102,11 @@ def correlation_pairs(df: DataFrame, cols: Sequence[str],
                       by: Sequence[str] = ()) -> DataFrame:
     """Pearson r over pairwise-complete rows for every unordered pair of columns.
 
-    Each row is exploded into its (col_a, col_b, x, y) pairs inside the scan and
-    reduced by a partial aggregate of the ``regr_*`` moments, so at most one
-    partial row per group and pair leaves a task. r is NULL when fewer than 2
-    complete pairs exist or a column is constant on them.
+    r is NULL when fewer than 2 complete pairs exist or a column is constant on
+    them; see :mod:`barloom.operators.comoments` for how the moments are reduced.
     """
-    cols = list(cols)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    casted = [F.col(c).cast("double") for c in cols]
-    structs = [F.struct(F.lit(i).alias("_ia"), F.lit(j).alias("_ib"),
-                        casted[i].alias("_x"), casted[j].alias("_y")) for i, j in pairs]
-    exploded = df.select(*by, F.inline(F.array(*structs)))
-    x, y = F.col("_x"), F.col("_y")
-    moments = exploded.groupBy(*by, "_ia", "_ib").agg(
-        F.regr_count(y, x).alias("n_pairs"), F.regr_sxy(y, x).alias("_sxy"),
-        F.regr_sxx(y, x).alias("_sxx"), F.regr_syy(y, x).alias("_syy"))
-    names = F.array(*[F.lit(c) for c in cols])
-    r = F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))
-    return moments.select(
-        *by, F.element_at(names, F.col("_ia") + 1).alias("col_a"),
-        F.element_at(names, F.col("_ib") + 1).alias("col_b"),
-        F.col("n_pairs").cast("long").alias("n_pairs"),
-        unit_interval(F.when(F.col("n_pairs") >= 2, r)).alias("r"),
-        F.col("_ia").alias("pos_a"), F.col("_ib").alias("pos_b"))
+    from .comoments import pair_correlations
+    return pair_correlations(df, cols, by)
 
 
 def top_correlations(pairs: DataFrame, k: int = 5) -> DataFrame:
