@@ -132,30 +132,37 @@ def histogram(df: DataFrame, col: str, bins: int = 100, by: Sequence[str] = ())
 
     The last bin is closed; NULLs are dropped; every bin appears, empty or not.
     When min equals max every value falls in bin 0 and all bounds equal min.
+    Global bounds are fitted first (two numbers); per-group bounds stay a table
+    joined on the group key.
     """
     by = list(by)
     vals = df.select(*by, F.col(col).cast("double").alias("_x")).where(F.col("_x").isNotNull())
-    if not by:
-        vals = vals.withColumn("_g", F.lit(0))
-        keys = ["_g"]
+    if by:
+        bounds = vals.groupBy(*by).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+        bounds = bounds.withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
+        binned = vals.join(bounds, by)
     else:
-        keys = by
-    bounds = vals.groupBy(*keys).agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    bounds = bounds.withColumn("_w", width)
-    binned = vals.join(F.broadcast(bounds) if not by else bounds, keys)
+        lo, hi = vals.agg(F.min("_x"), F.max("_x")).first()
+        spark = df.sparkSession
+        if lo is None:
+            schema = "bin int, lower double, upper double, count long"
+            return spark.createDataFrame([], schema)
+        width = (hi - lo) / bins
+        bounds = spark.range(1).select(F.lit(lo).alias("_lo"), F.lit(hi).alias("_hi"),
+                                       F.lit(width).alias("_w"))
+        binned = vals.select("_x", F.lit(lo).alias("_lo"), F.lit(width).alias("_w"))
     idx = F.when(F.col("_w") == 0, F.lit(0)).otherwise(
         F.least(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")), F.lit(bins - 1)))
-    counts = binned.groupBy(*keys, idx.cast("int").alias("bin")).agg(
+    counts = binned.groupBy(*by, idx.cast("int").alias("bin")).agg(
         F.count(F.lit(1)).cast("long").alias("count"))
-    grid = bounds.select(*keys, "_lo", "_w",
+    grid = bounds.select(*by, "_lo", "_w",
                          F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     lower = F.col("_lo") + F.col("bin") * F.col("_w")
     upper = F.col("_lo") + (F.col("bin") + 1) * F.col("_w")
-    out = (grid.join(counts, [*keys, "bin"], "left")
-           .select(*by, F.col("bin").cast("int").alias("bin"), lower.alias("lower"),
-                   upper.alias("upper"), F.coalesce("count", F.lit(0)).cast("long").alias("count")))
-    return out
+    return (grid.join(counts, [*by, "bin"], "left")
+            .select(*by, F.col("bin").cast("int").alias("bin"), lower.alias("lower"),
+                    upper.alias("upper"),
+                    F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
 def box_stats(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> DataFrame:

@@ -2,8 +2,9 @@
 
 A window ``row_number()`` with no partition sorts every row in a single task.
 Here rows are cut into buckets at approximate quantiles of the leading order
-column, each bucket is numbered on its own, and a small table of bucket sizes
-(one row per bucket) turns local numbers into global ones.
+column (a few fitted cut points), each bucket is numbered on its own, and a
+small table of bucket sizes (one row per bucket) turns local numbers into
+global ones.
 """
 
 from __future__ import annotations
@@ -21,12 +22,13 @@ def global_row_number(df: DataFrame, order: Sequence[Column], lead: str,
     ``order`` must sort ascending on ``lead`` first and break every tie.
     """
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10000).alias("_c"))
-    cuts = cuts.select(F.array_distinct("_c").alias("_c"), F.lit(0).alias("_k"))
+    found = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, 10000)).first()[0]
+    cuts = sorted(set(found or []))
     x = F.col(lead).cast("double")
-    bucket = F.size(F.filter(F.col("_c"), lambda c: c < x))
-    tagged = (df.withColumn("_k", F.lit(0)).join(F.broadcast(cuts), "_k")
-              .withColumn("_bucket", bucket).drop("_c", "_k"))
+    bucket = F.lit(0)
+    for c in cuts:
+        bucket = bucket + F.when(x > F.lit(c), 1).otherwise(0)
+    tagged = df.withColumn("_bucket", bucket)
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_bucket",

@@ -91,11 +91,13 @@ def summarize_activations(run_activations: DataFrame) -> DataFrame:
 def failed_fits(model_runs: DataFrame, run_metrics: DataFrame) -> DataFrame:
     """Per run, the symbols that failed (NaN or NULL error) or are missing."""
     metrics = run_metrics.distinct()
-    symbols = metrics.select("symbol").distinct().withColumn("_k", F.lit(0))
-    run_list = (model_runs.agg(F.collect_list(F.struct("run_id", "status")).alias("_runs"))
-                .withColumn("_k", F.lit(0)))
-    expected = (symbols.join(F.broadcast(run_list), "_k")
-                .select("symbol", F.explode("_runs").alias("_r"))
+    # The run list is a small dimension (one row per recorded run); it is
+    # attached to every symbol as a literal array.
+    runs = [(r["run_id"], r["status"]) for r in model_runs.select("run_id", "status").collect()]
+    run_array = F.array(*[F.struct(F.lit(i).cast("long").alias("run_id"),
+                                   F.lit(st).alias("status")) for i, st in runs])
+    expected = (metrics.select("symbol").distinct()
+                .select("symbol", F.explode(run_array).alias("_r"))
                 .select(F.col("_r.run_id").alias("run_id"), "symbol",
                         F.col("_r.status").alias("status")))
     flags = metrics.groupBy("run_id", "symbol").agg(

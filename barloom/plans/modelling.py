@@ -118,10 +118,8 @@ def backtest(spark: SparkSession, data_dir: str, steps: list[int]) -> DataFrame:
 
 def _backtest_metrics(result: DataFrame) -> DataFrame:
     pred = M.predictions_of(result)
-    metrics = regression_metrics(pred, ["symbol", "step"])
-    folds = pred.groupBy("symbol", "step").agg(
-        F.count_distinct("fold").cast("int").alias("n_folds"))
-    return metrics.join(folds, ["symbol", "step"])
+    return regression_metrics(pred, ["symbol", "step"], extra={
+        "n_folds": F.count_distinct("fold").cast("int")})
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, step: int = 200) -> DataFrame:
@@ -175,7 +173,7 @@ def last_value_backtest(spark: SparkSession, data_dir: str,
 
 def chronological_split_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """60 OHLCV rows predict the next close, 80/20 split, ridge stand-in, errors per symbol."""
-    result = M.ridge_pass(_ohlcv_rows(spark, data_dir), RIDGE_OHLCV)
+    result = M.ridge_pass(_ohlcv_rows(spark, data_dir), RIDGE_OHLCV).persist()
     models = M.models_of(result).select("symbol", "n_train")
     metrics = regression_metrics(M.predictions_of(result), ["symbol"])
     return models.join(metrics, "symbol").select(
