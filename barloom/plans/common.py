@@ -54,3 +54,77 @@ WHERE rn = 1
 def with_bars(select_sql: str) -> str:
     """Reference SQL over a ``bars`` CTE holding the canonical bar table."""
     return f"WITH bars AS ({NORMALIZED_BARS_SQL})\n{select_sql}"
+
+
+def _trail(stat: str, col: str, n: int) -> str:
+    frame = (f"OVER (PARTITION BY symbol ORDER BY date ROWS BETWEEN {n - 1} PRECEDING "
+             "AND CURRENT ROW)")
+    return f"CASE WHEN count({col}) {frame} = {n} THEN {stat}({col}) {frame} END"
+
+
+# Reference SQL for the panel columns that need no exponential recurrence, plus
+# the NULL pattern of the recurrence columns: MACD, signal and histogram are NULL
+# exactly on rows before the symbol's first close, and the histogram's slope also
+# on the first row after them.
+PANEL_WITHOUT_RECURRENCES_SQL = f"""
+WITH bars AS ({NORMALIZED_BARS_SQL}),
+s1 AS (
+  SELECT symbol, date, open, high, low, close, volume,
+    CASE WHEN lag(1) OVER w IS NULL THEN CASE WHEN close IS NOT NULL THEN 0.0 END
+         ELSE close - lag(close) OVER w END AS delta,
+    list_max([high - low, abs(high - lag(close) OVER w), abs(low - lag(close) OVER w)]) AS tr,
+    coalesce(CASE WHEN close > lag(close) OVER w THEN volume
+                  WHEN close < lag(close) OVER w THEN -volume END, 0) AS sv,
+    lag(close, 1) OVER w AS close_lag_1, lag(close, 2) OVER w AS close_lag_2,
+    lag(close, 3) OVER w AS close_lag_3, lag(close, 5) OVER w AS close_lag_5,
+    lag(volume, 1) OVER w AS volume_lag_1, lag(volume, 3) OVER w AS volume_lag_3,
+    CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS daily_return,
+    high - low AS high_low_range, close - open AS open_close_range,
+    count(close) OVER (PARTITION BY symbol ORDER BY date
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS closes_so_far,
+    count(close) OVER (PARTITION BY symbol ORDER BY date
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS closes_before
+  FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY date)),
+s2 AS (
+  SELECT *,
+    CASE WHEN delta > 0 THEN delta WHEN delta IS NOT NULL THEN 0.0 END AS gain,
+    CASE WHEN delta < 0 THEN -delta WHEN delta IS NOT NULL THEN 0.0 END AS loss,
+    {_trail('avg', 'close', 20)} AS sma_20,
+    {_trail('stddev_samp', 'close', 20)} AS volatility_20,
+    {_trail('avg', 'tr', 14)} AS atr_14,
+    CAST(sum(sv) OVER (PARTITION BY symbol ORDER BY date
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS obv
+  FROM s1),
+s3 AS (
+  SELECT *,
+    {_trail('avg', 'gain', 14).replace('count(gain)', 'count(delta)')} AS g14,
+    {_trail('avg', 'loss', 14).replace('count(loss)', 'count(delta)')} AS l14
+  FROM s2)
+SELECT symbol, date, open, high, low, close, volume, sma_20,
+  CASE WHEN g14 + l14 <> 0 THEN 100.0 * g14 / (g14 + l14) END AS rsi_14,
+  closes_so_far > 0 AS has_macd, closes_before > 0 AS has_slope,
+  sma_20 + 2 * volatility_20 AS bb_upper, sma_20 - 2 * volatility_20 AS bb_lower, atr_14, obv,
+  close_lag_1, close_lag_2, close_lag_3, close_lag_5, volume_lag_1, volume_lag_3,
+  daily_return, volatility_20, high_low_range, open_close_range
+FROM s3
+"""
+
+# Panel rows whose 21 model features are all present (the recurrence columns by
+# their NULL pattern), numbered per symbol in date order from 0.
+COMPLETE_PANEL_ROWS_SQL = f"""
+SELECT symbol, date, close,
+       row_number() OVER (PARTITION BY symbol ORDER BY date) - 1 AS idx
+FROM ({PANEL_WITHOUT_RECURRENCES_SQL}) p
+WHERE close IS NOT NULL AND sma_20 IS NOT NULL AND rsi_14 IS NOT NULL AND has_macd
+  AND bb_upper IS NOT NULL AND bb_lower IS NOT NULL AND atr_14 IS NOT NULL AND obv IS NOT NULL
+  AND close_lag_1 IS NOT NULL AND close_lag_2 IS NOT NULL AND close_lag_3 IS NOT NULL
+  AND close_lag_5 IS NOT NULL AND volume_lag_1 IS NOT NULL AND volume_lag_3 IS NOT NULL
+  AND daily_return IS NOT NULL AND volatility_20 IS NOT NULL AND high_low_range IS NOT NULL
+  AND open_close_range IS NOT NULL AND has_slope
+"""
+
+# One row per sample (look-back 60, horizon 1): its index and label date.
+SAMPLE_INDEX_SQL = f"""
+SELECT symbol, idx - 60 AS sample_index, date AS label_date, close
+FROM ({COMPLETE_PANEL_ROWS_SQL}) c WHERE idx >= 60
+"""

@@ -14,7 +14,7 @@ from ..operators import features as FT
 from ..operators.indicators import forward_fill, with_diff
 from ..schema import DEFAULT_CUTOFF, PANEL_NUMERIC, PCA_PRICE_COLUMNS
 from ..session import scratch_path
-from .common import panel
+from .common import PANEL_WITHOUT_RECURRENCES_SQL, panel
 
 
 def _train(df: DataFrame, cutoff: str) -> DataFrame:
@@ -147,3 +147,28 @@ def preprocess_panel(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_C
     keep = FT.prune_correlated(train, PANEL_NUMERIC, threshold).collect()
     dropped = [f"z_{r['column']}" for r in keep if not r["kept"]]
     return p.drop(*dropped)
+
+
+_PANEL = f"WITH p AS ({PANEL_WITHOUT_RECURRENCES_SQL})\n"
+
+
+def _scaled_sql(col: str, lo: str, hi: str) -> str:
+    return (f"CASE WHEN {col} IS NULL OR {lo} IS NULL THEN NULL WHEN {hi} = {lo} THEN 0.0 "
+            f"ELSE ({col} - {lo}) / ({hi} - {lo}) END")
+
+
+MINMAX_SCALE_GLOBAL_SQL = _PANEL + f"""
+, f AS (SELECT min(rsi_14) AS rlo, max(rsi_14) AS rhi, min(daily_return) AS dlo,
+               max(daily_return) AS dhi FROM p WHERE date < DATE '2021-01-01')
+SELECT symbol, date, {_scaled_sql('rsi_14', 'rlo', 'rhi')} AS rsi_14_scaled,
+       {_scaled_sql('daily_return', 'dlo', 'dhi')} AS daily_return_scaled
+FROM p, f
+"""
+
+MINMAX_BY_SYMBOL_SQL = _PANEL + f"""
+, f AS (SELECT symbol, min(close) AS close_min, max(close) AS close_max FROM p
+        WHERE date < DATE '2021-01-01' GROUP BY symbol)
+SELECT p.symbol, date, close_min, close_max,
+       {_scaled_sql('close', 'close_min', 'close_max')} AS close_scaled
+FROM p LEFT JOIN f ON p.symbol = f.symbol
+"""

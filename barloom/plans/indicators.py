@@ -13,7 +13,7 @@ from ..functions.columns import clip, log1p_safe
 from ..operators import indicators as I
 from ..operators.bars import slice_series as slice_bars
 from ..operators.profile import first_keys
-from .common import bars, panel, with_bars
+from .common import PANEL_WITHOUT_RECURRENCES_SQL, bars, panel, with_bars
 
 
 def _bars(spark, data_dir):
@@ -358,3 +358,16 @@ DISTINCT_SYMBOLS_SQL = with_bars("""
 SELECT CAST(row_number() OVER (ORDER BY symbol) AS INTEGER) AS position, symbol, bar_rows
 FROM (SELECT symbol, count(*) AS bar_rows FROM bars GROUP BY symbol ORDER BY symbol LIMIT 5) t
 """)
+
+
+LOG_VOLUME_OBV_SQL = f"""
+SELECT symbol, date, CASE WHEN volume > -1 THEN ln(1 + volume) END AS log_volume,
+       ln(1 + abs(obv)) AS log_abs_obv
+FROM ({PANEL_WITHOUT_RECURRENCES_SQL}) p
+"""
+
+RSI_CHANGE_SQL = f"""
+SELECT symbol, date,
+       coalesce(rsi_14 - lag(rsi_14) OVER (PARTITION BY symbol ORDER BY date), 0.0) AS rsi_change
+FROM ({PANEL_WITHOUT_RECURRENCES_SQL}) p
+"""

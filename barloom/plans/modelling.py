@@ -21,7 +21,7 @@ from ..schema import DEFAULT_CUTOFF, MODEL_FEATURES, OHLCV
 from ..session import scratch_path
 from ..sources.files import write_table
 from ..sources.tables import read_constituents
-from .common import bars
+from .common import COMPLETE_PANEL_ROWS_SQL, bars
 
 RIDGE_PANEL = M.RidgeConfig(features=tuple(MODEL_FEATURES))
 RIDGE_OHLCV = M.RidgeConfig(features=tuple(OHLCV), split="fraction", scale_on="train_rows")
@@ -232,3 +232,18 @@ def pooled_forest_forecast(spark: SparkSession, data_dir: str,
         "status", F.lit("ok"))
     return _forest_status(samples, pred, keys)
 
+
+
+LAST_VALUE_BACKTEST_SQL = f"""
+WITH c AS ({COMPLETE_PANEL_ROWS_SQL}),
+l AS (SELECT symbol, date, idx, close AS y_true,
+             lag(close) OVER (PARTITION BY symbol ORDER BY date) AS y_pred FROM c),
+t AS (SELECT * FROM l WHERE idx >= 60 AND date >= DATE '2021-01-01'),
+m AS (SELECT symbol, count(*) AS n_test, avg((y_pred - y_true) ^ 2) AS mse,
+             avg(abs(y_pred - y_true)) AS mae, sum((y_pred - y_true) ^ 2) AS sse,
+             var_pop(y_true) * count(*) AS sst
+      FROM t GROUP BY symbol)
+SELECT symbol, CAST(n_test AS BIGINT) AS n_test, mse, sqrt(mse) AS rmse, mae,
+       CASE WHEN sst > 0 THEN 1 - sse / sst WHEN sse = 0 THEN 1.0 ELSE 0.0 END AS r2
+FROM m
+"""

@@ -9,7 +9,9 @@ from ..operators import profile as P
 from ..schema import PANEL_COLUMNS, PANEL_NUMERIC
 from ..session import scratch_path
 from ..sources.files import write_table
-from .common import panel
+from .common import PANEL_WITHOUT_RECURRENCES_SQL, panel
+
+_PANEL = f"WITH p AS ({PANEL_WITHOUT_RECURRENCES_SQL})\n"
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +123,59 @@ def eda_profile_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     pairs.unpersist()
     p.unpersist()
     return spark.createDataFrame(rows, "part string, rows long, path string")
+
+
+DATASET_SUMMARY_SQL = _PANEL + """
+SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(27 AS INTEGER) AS n_columns,
+       CAST(count(DISTINCT symbol) AS BIGINT) AS n_symbols, min(date) AS first_date,
+       max(date) AS last_date
+FROM p
+"""
+
+
+def _null_count(col: str, cond: str | None = None) -> str:
+    where = cond or f"{col} IS NULL"
+    return f"SELECT '{col}' AS column, CAST(count(*) FILTER (WHERE {where}) AS BIGINT) AS null_count FROM p"
+
+
+_RECURRENT = {"macd": "NOT has_macd", "macd_signal": "NOT has_macd", "macd_hist": "NOT has_macd",
+              "macd_hist_slope": "NOT has_slope"}
+
+NULL_COUNTS_SQL = _PANEL + "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    _null_count(c, _RECURRENT.get(c)) for c in PANEL_COLUMNS) + "\n) t WHERE null_count > 0"
+
+SYMBOL_CLOSE_STATS_SQL = _PANEL + """
+SELECT symbol, CAST(count(close) AS BIGINT) AS n_close, avg(close) AS close_mean,
+       stddev_samp(close) AS close_std, min(close) AS close_min, max(close) AS close_max
+FROM p GROUP BY symbol
+"""
+
+VOLATILITY_RANKING_SQL = _PANEL + """
+SELECT symbol, mean_volatility,
+       CAST(row_number() OVER (ORDER BY mean_volatility, symbol) AS INTEGER) AS rank
+FROM (SELECT symbol, avg(volatility_20) AS mean_volatility FROM p GROUP BY symbol) t
+WHERE mean_volatility IS NOT NULL
+"""
+
+
+def _histogram_sql(col: str, bins: int, by: str | None) -> str:
+    keys = f"{by}, " if by else ""
+    on = f"b.{by} = v.{by} AND " if by else ""
+    group = f"GROUP BY {by}" if by else ""
+    return _PANEL + f"""
+, v AS (SELECT {keys}{col} AS x FROM p WHERE {col} IS NOT NULL),
+b AS (SELECT {keys}min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / {bins}.0 AS w FROM v {group}),
+binned AS (
+  SELECT {('v.' + by + ', ') if by else ''}CAST(CASE WHEN w = 0 THEN 0
+         ELSE least(floor((x - lo) / w), {bins - 1}) END AS INTEGER) AS bin
+  FROM v JOIN b ON {on}TRUE),
+counts AS (SELECT {keys}bin, count(*) AS n FROM binned GROUP BY {keys}bin),
+grid AS (SELECT {keys}lo, w, CAST(unnest(range(0, {bins})) AS INTEGER) AS bin FROM b)
+SELECT {('g.' + by + ', ') if by else ''}g.bin, lo + g.bin * w AS lower, lo + (g.bin + 1) * w AS upper,
+       CAST(coalesce(n, 0) AS BIGINT) AS count
+FROM grid g LEFT JOIN counts c ON {('c.' + by + ' = g.' + by + ' AND ') if by else ''}c.bin = g.bin
+"""
+
+
+RETURN_HISTOGRAM_SQL = _histogram_sql("daily_return", 100, None)
+RSI_HISTOGRAM_BY_SYMBOL_SQL = _histogram_sql("rsi_14", 20, "symbol")
