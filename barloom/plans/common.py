@@ -62,6 +62,40 @@ def _trail(stat: str, col: str, n: int) -> str:
     return f"CASE WHEN count({col}) {frame} = {n} THEN {stat}({col}) {frame} END"
 
 
+def _ema_sql(col: str, span: int) -> str:
+    """Reference SQL of an EMA seeded with the first value: a fold over the row's history.
+
+    Quadratic in the series length; meant for checking small inputs only.
+    """
+    a = f"(2.0 / {span + 1})"
+    return (f"list_reduce(list_filter(list({col}) OVER hist, lambda v: v IS NOT NULL), "
+            f"lambda acc, v: acc * (1 - {a}) + v * {a})")
+
+
+def panel_sql(bars_sql: str) -> str:
+    """Reference SQL of the 27-column panel over a bar table given as SQL."""
+    base = PANEL_WITHOUT_RECURRENCES_SQL.replace(f"WITH bars AS ({NORMALIZED_BARS_SQL}),",
+                                                 f"WITH bars AS ({bars_sql}),", 1)
+    return f"""
+WITH b AS ({base}),
+f AS (SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY date
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS xf FROM b),
+e AS (SELECT *, {_ema_sql('xf', 12)} - {_ema_sql('xf', 26)} AS macd
+      FROM f WINDOW hist AS (PARTITION BY symbol ORDER BY date
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+s AS (SELECT *, {_ema_sql('macd', 9)} AS macd_signal
+      FROM e WINDOW hist AS (PARTITION BY symbol ORDER BY date
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+h AS (SELECT *, macd - macd_signal AS macd_hist FROM s)
+SELECT symbol, date, open, high, low, close, volume, sma_20, rsi_14, macd, macd_signal,
+       macd_hist, bb_upper, bb_lower, atr_14, obv, close_lag_1, close_lag_2, close_lag_3,
+       close_lag_5, volume_lag_1, volume_lag_3, daily_return, volatility_20, high_low_range,
+       open_close_range,
+       macd_hist - lag(macd_hist) OVER (PARTITION BY symbol ORDER BY date) AS macd_hist_slope
+FROM h
+"""
+
+
 # Reference SQL for the panel columns that need no exponential recurrence, plus
 # the NULL pattern of the recurrence columns: MACD, signal and histogram are NULL
 # exactly on rows before the symbol's first close, and the histogram's slope also
@@ -128,3 +162,42 @@ SAMPLE_INDEX_SQL = f"""
 SELECT symbol, idx - 60 AS sample_index, date AS label_date, close
 FROM ({COMPLETE_PANEL_ROWS_SQL}) c WHERE idx >= 60
 """
+
+# Reference SQL of the 27-column indicator panel.
+PANEL_SQL = panel_sql(NORMALIZED_BARS_SQL)
+
+
+def pair_list_sql(cols: list[str]) -> str:
+    """A VALUES table of every column pair a < b with their positions."""
+    rows = [f"('{a}', '{b}', {i}, {j})" for i, a in enumerate(cols)
+            for j, b in enumerate(cols) if i < j]
+    return "(VALUES " + ", ".join(rows) + ") AS pairs(col_a, col_b, pos_a, pos_b)"
+
+
+def correlation_sql(panel: str, cols: list[str], by: str | None = None) -> str:
+    """Reference SQL of pairwise-complete Pearson r for every column pair (a < b)."""
+    key = f"{by}, " if by else ""
+    casts = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in cols)
+    names = ", ".join(cols)
+    keys = f"(SELECT DISTINCT {by} FROM src) k JOIN " if by else ""
+    grid_on = " ON TRUE" if by else ""
+    on_key = f"k.{by} = m.{by} AND " if by else ""
+    sel_key = f"k.{by}, " if by else ""
+    return f"""
+WITH src AS (SELECT {key}row_number() OVER () AS rid, {casts} FROM ({panel}) p),
+long AS (UNPIVOT src ON {names} INTO NAME col VALUE v),
+pos AS (SELECT * FROM (VALUES {", ".join(f"('{c}', {i})" for i, c in enumerate(cols))}) AS t(col, i)),
+lp AS (SELECT long.*, pos.i FROM long JOIN pos ON long.col = pos.col),
+m AS (
+  SELECT {('x.' + by + ', ') if by else ''}x.col AS col_a, y.col AS col_b, count(*) AS n,
+         covar_pop(x.v, y.v) AS cxy, var_pop(x.v) AS vx, var_pop(y.v) AS vy,
+         min(x.v) AS min_a, max(x.v) AS max_a, min(y.v) AS min_b, max(y.v) AS max_b
+  FROM lp x JOIN lp y ON x.rid = y.rid AND x.i < y.i
+  GROUP BY {('x.' + by + ', ') if by else ''}x.col, y.col)
+SELECT {sel_key}pairs.col_a, pairs.col_b, CAST(coalesce(m.n, 0) AS BIGINT) AS n_pairs,
+       CASE WHEN m.n >= 2 AND m.min_a < m.max_a AND m.min_b < m.max_b
+            THEN greatest(-1.0, least(1.0, m.cxy / sqrt(m.vx * m.vy))) END AS r,
+       pairs.pos_a, pairs.pos_b
+FROM {keys}{pair_list_sql(cols)}{grid_on}
+LEFT JOIN m ON {on_key}m.col_a = pairs.col_a AND m.col_b = pairs.col_b
+"""

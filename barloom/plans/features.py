@@ -14,7 +14,7 @@ from ..operators import features as FT
 from ..operators.indicators import forward_fill, with_diff
 from ..schema import DEFAULT_CUTOFF, PANEL_NUMERIC, PCA_PRICE_COLUMNS
 from ..session import scratch_path
-from .common import PANEL_WITHOUT_RECURRENCES_SQL, panel
+from .common import PANEL_SQL, PANEL_WITHOUT_RECURRENCES_SQL, correlation_sql, panel
 
 
 def _train(df: DataFrame, cutoff: str) -> DataFrame:
@@ -172,3 +172,57 @@ SELECT p.symbol, date, close_min, close_max,
        {_scaled_sql('close', 'close_min', 'close_max')} AS close_scaled
 FROM p LEFT JOIN f ON p.symbol = f.symbol
 """
+
+
+
+def _z_sql(c: str) -> str:
+    return (f"CASE WHEN p.{c} IS NULL OR f.m_{c} IS NULL THEN NULL WHEN f.s_{c} = 0 THEN 0.0 "
+            f"ELSE (CAST(p.{c} AS DOUBLE) - f.m_{c}) / f.s_{c} END AS z_{c}")
+
+
+STANDARDIZE_FEATURES_SQL = (
+    f"WITH p AS ({PANEL_SQL}),\nf AS (SELECT "
+    + ", ".join(f"avg(CAST({c} AS DOUBLE)) AS m_{c}, stddev_pop(CAST({c} AS DOUBLE)) AS s_{c}"
+                for c in PANEL_NUMERIC)
+    + " FROM p WHERE date < DATE '2021-01-01')\nSELECT p.symbol, p.date, "
+    "CASE WHEN p.date < DATE '2021-01-01' THEN 'train' ELSE 'test' END AS split, "
+    + ", ".join(_z_sql(c) for c in PANEL_NUMERIC) + "\nFROM p, f")
+
+
+def _bound_sql(c: str) -> str:
+    return f"""
+b_{c} AS (
+  SELECT max(CASE WHEN ra = k + 1 THEN v END) AS lo_{c}, max(CASE WHEN rd = k + 1 THEN v END)
+         AS hi_{c}
+  FROM (SELECT v, row_number() OVER (ORDER BY v) AS ra, row_number() OVER (ORDER BY v DESC) AS rd,
+               floor(0.01 * count(*) OVER ()) AS k
+        FROM (SELECT CAST({c} AS DOUBLE) AS v FROM p
+              WHERE date < DATE '2021-01-01' AND {c} IS NOT NULL) t) r)"""
+
+
+def _clamp_sql(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN NULL WHEN lo_{c} IS NULL THEN {c} "
+            f"WHEN {c} < lo_{c} THEN lo_{c} WHEN {c} > hi_{c} THEN hi_{c} ELSE {c} END AS {c}_w")
+
+
+_WCOLS = ["macd", "atr_14", "daily_return"]
+WINSORIZE_FEATURES_SQL = (
+    f"WITH p AS ({PANEL_SQL}),"
+    + ",".join(_bound_sql(c) for c in _WCOLS)
+    + "\nSELECT symbol, date, " + ", ".join(_clamp_sql(c) for c in _WCOLS)
+    + "\nFROM p, " + ", ".join(f"b_{c}" for c in _WCOLS))
+
+_TRAIN_PANEL_SQL = f"SELECT * FROM ({PANEL_SQL}) tp WHERE date < DATE '2021-01-01'"
+
+PRUNE_CORRELATED_FEATURES_SQL = f"""
+WITH c AS ({correlation_sql(_TRAIN_PANEL_SQL, PANEL_NUMERIC)}),
+best AS (SELECT col_b, max(abs(r)) AS max_abs_r_earlier,
+                first(col_a ORDER BY abs(r) DESC, pos_a) AS most
+         FROM c WHERE r IS NOT NULL GROUP BY col_b),
+cols AS (SELECT * FROM (VALUES {", ".join(f"('{c}', {i + 1})" for i, c in enumerate(PANEL_NUMERIC))})
+         AS t("column", position))
+SELECT "column", CAST(position AS INTEGER) AS position,
+       max_abs_r_earlier IS NULL OR max_abs_r_earlier <= 0.95 AS kept, max_abs_r_earlier,
+       most AS most_correlated_earlier
+FROM cols LEFT JOIN best ON cols."column" = best.col_b
+"""

@@ -13,7 +13,7 @@ from ..functions.columns import clip, log1p_safe
 from ..operators import indicators as I
 from ..operators.bars import slice_series as slice_bars
 from ..operators.profile import first_keys
-from .common import PANEL_WITHOUT_RECURRENCES_SQL, bars, panel, with_bars
+from .common import PANEL_SQL, PANEL_WITHOUT_RECURRENCES_SQL, _ema_sql, bars, panel, with_bars
 
 
 def _bars(spark, data_dir):
@@ -371,3 +371,19 @@ SELECT symbol, date,
        coalesce(rsi_14 - lag(rsi_14) OVER (PARTITION BY symbol ORDER BY date), 0.0) AS rsi_change
 FROM ({PANEL_WITHOUT_RECURRENCES_SQL}) p
 """
+
+
+EMA_CLOSE_SQL = with_bars(f"""
+, f AS (SELECT symbol, date, last_value(close IGNORE NULLS) OVER (PARTITION BY symbol
+               ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS xf FROM bars)
+SELECT symbol, date, {_ema_sql('xf', 12)} AS ema
+FROM f WINDOW hist AS (PARTITION BY symbol ORDER BY date
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+""")
+
+BUILD_INDICATOR_PANEL_SQL = PANEL_SQL
+MACD_SQL = f"SELECT symbol, date, macd, macd_signal, macd_hist FROM ({PANEL_SQL}) p"
+MACD_VIEW_SQL = f"SELECT symbol, date, close, macd, macd_signal, macd_hist FROM ({PANEL_SQL}) p"
+MACD_HIST_SLOPE_SQL = f"SELECT symbol, date, macd_hist_slope FROM ({PANEL_SQL}) p"
+TREND_DIRECTION_SQL = (f"SELECT symbol, date, CAST(CASE WHEN macd_hist_slope > 0 THEN 1 ELSE 0 "
+                       f"END AS INTEGER) AS trend FROM ({PANEL_SQL}) p")

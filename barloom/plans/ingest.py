@@ -232,3 +232,11 @@ def ingest_bar_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                          glob="bar_landing.parquet")
     query.awaitTermination()
     return read_bar_table(spark, f"{root}/table")
+
+
+def _refresh_sql() -> str:
+    from .common import panel_sql
+    return panel_sql(INGEST_LANDED_BARS_SQL)
+
+
+DAILY_BAR_REFRESH_SQL = _refresh_sql()

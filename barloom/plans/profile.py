@@ -9,7 +9,7 @@ from ..operators import profile as P
 from ..schema import PANEL_COLUMNS, PANEL_NUMERIC
 from ..session import scratch_path
 from ..sources.files import write_table
-from .common import PANEL_WITHOUT_RECURRENCES_SQL, panel
+from .common import PANEL_SQL, PANEL_WITHOUT_RECURRENCES_SQL, correlation_sql, panel
 
 _PANEL = f"WITH p AS ({PANEL_WITHOUT_RECURRENCES_SQL})\n"
 
@@ -135,7 +135,7 @@ FROM p
 
 def _null_count(col: str, cond: str | None = None) -> str:
     where = cond or f"{col} IS NULL"
-    return f"SELECT '{col}' AS column, CAST(count(*) FILTER (WHERE {where}) AS BIGINT) AS null_count FROM p"
+    return f"SELECT '{col}' AS \"column\", CAST(count(*) FILTER (WHERE {where}) AS BIGINT) AS null_count FROM p"
 
 
 _RECURRENT = {"macd": "NOT has_macd", "macd_signal": "NOT has_macd", "macd_hist": "NOT has_macd",
@@ -179,3 +179,51 @@ FROM grid g LEFT JOIN counts c ON {('c.' + by + ' = g.' + by + ' AND ') if by el
 
 RETURN_HISTOGRAM_SQL = _histogram_sql("daily_return", 100, None)
 RSI_HISTOGRAM_BY_SYMBOL_SQL = _histogram_sql("rsi_14", 20, "symbol")
+
+
+
+def _describe_sql(col: str, i: int) -> str:
+    x = f"CAST({col} AS DOUBLE)"
+    return (f"SELECT '{col}' AS \"column\", {i} AS position, CAST(count({x}) AS BIGINT) AS n, "
+            f"avg({x}) AS mean, CASE WHEN count({x}) >= 2 THEN stddev_samp({x}) END AS std, "
+            f"min({x}) AS min, quantile_cont({x}, 0.25) AS p25, quantile_cont({x}, 0.5) AS p50, "
+            f"quantile_cont({x}, 0.75) AS p75, max({x}) AS max FROM p")
+
+
+DESCRIBE_COLUMNS_SQL = (f"WITH p AS ({PANEL_SQL})\nSELECT \"column\", n, mean, std, min, p25, p50, "
+                        "p75, max FROM (\n" + "\nUNION ALL\n".join(
+                            _describe_sql(c, i) for i, c in enumerate(PANEL_NUMERIC))
+                        + "\n) t")
+
+CORRELATION_MATRIX_SQL = (f"SELECT col_a, col_b, n_pairs, r FROM "
+                          f"({correlation_sql(PANEL_SQL, PANEL_NUMERIC)}) c")
+CORRELATION_BY_SYMBOL_SQL = (f"SELECT symbol, col_a, col_b, n_pairs, r FROM "
+                             f"({correlation_sql(PANEL_SQL, PANEL_NUMERIC, 'symbol')}) c")
+
+TOP_CORRELATIONS_SQL = f"""
+WITH c AS ({correlation_sql(PANEL_SQL, PANEL_NUMERIC)}),
+hi AS (SELECT 'highest' AS direction, col_a, col_b, r,
+              row_number() OVER (ORDER BY r DESC, pos_a, pos_b) AS rk
+       FROM c WHERE r IS NOT NULL AND r < 1),
+lo AS (SELECT 'lowest' AS direction, col_a, col_b, r,
+              row_number() OVER (ORDER BY r ASC, pos_a, pos_b) AS rk
+       FROM c WHERE r IS NOT NULL AND r > -1)
+SELECT direction, CAST(rk AS INTEGER) AS rank, col_a, col_b, r
+FROM (SELECT * FROM hi UNION ALL SELECT * FROM lo) t WHERE rk <= 5
+"""
+
+
+def _box_sql(col: str) -> str:
+    x = f"CAST({col} AS DOUBLE)"
+    return f"""
+SELECT '{col}' AS indicator, n, q1, median, q3, q3 - q1 AS iqr,
+       (SELECT min({x}) FROM p WHERE {x} >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       (SELECT max({x}) FROM p WHERE {x} <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       CASE WHEN n > 0 THEN (SELECT CAST(count(*) AS BIGINT) FROM p
+            WHERE {x} < q1 - 1.5 * (q3 - q1) OR {x} > q3 + 1.5 * (q3 - q1)) END AS outliers
+FROM (SELECT CAST(count({x}) AS BIGINT) AS n, quantile_cont({x}, 0.25) AS q1,
+             quantile_cont({x}, 0.5) AS median, quantile_cont({x}, 0.75) AS q3 FROM p) s"""
+
+
+INDICATOR_BOX_STATS_SQL = (f"WITH p AS ({PANEL_SQL})\n"
+                           + "\nUNION ALL\n".join(_box_sql(c) for c in ["rsi_14", "macd", "atr_14"]))
