@@ -227,9 +227,11 @@ WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING
 """)
 
 
-def build_indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 27-column technical-indicator panel, one row per bar."""
-    return panel(spark, data_dir)
+def build_indicator_panel(spark: SparkSession, data_dir: str,
+                          out_path: str | None = None) -> DataFrame:
+    """The 27-column technical-indicator panel, one row per bar; writes the panel table."""
+    from ..session import materialize
+    return materialize(spark, panel(spark, data_dir), "panel", out_path)
 
 
 def next_close_label(spark: SparkSession, data_dir: str) -> DataFrame:

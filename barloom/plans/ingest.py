@@ -7,23 +7,33 @@ from pyspark.sql import functions as F
 
 from ..operators import bars as B
 from ..schema import BAR_COLUMNS
-from ..session import scratch_path
+from ..session import materialize, report, scratch_path
 from ..sources.files import table_exists, write_table
 from ..sources.tables import read_constituents, read_landing
 from .common import LANDED_ROWS_SQL, NORMALIZED_BARS_SQL, with_bars
 
 
-def normalize_landed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One canonical bar per (symbol, trading day), the first delivery winning."""
-    return B.normalize_bars(read_landing(spark, data_dir))
+def normalize_landed_bars(spark: SparkSession, data_dir: str,
+                          out_path: str | None = None) -> DataFrame:
+    """One canonical bar per (symbol, trading day), the first delivery winning; writes the bar table."""
+    return materialize(spark, B.normalize_bars(read_landing(spark, data_dir)), "bars", out_path)
 
 
 NORMALIZE_LANDED_BARS_SQL = NORMALIZED_BARS_SQL
 
 
-def ingest_landed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bar table after appending every landing batch in ascending batch order."""
-    return B.bars_from_batches(read_landing(spark, data_dir))
+def ingest_landed_bars(spark: SparkSession, data_dir: str,
+                       out_path: str | None = None) -> DataFrame:
+    """The bar table after appending every landing batch in ascending batch order.
+
+    Writes the table and logs how many rows each batch added.
+    """
+    table = materialize(spark, B.bars_from_batches(read_landing(spark, data_dir)), "bars",
+                        out_path)
+    per_batch = B.rows_added_per_batch(table).agg(
+        F.count(F.lit(1)).alias("batches"), F.sum("rows_added").alias("rows")).first()
+    report("ingested landing batches", batches=per_batch["batches"], rows=per_batch["rows"])
+    return table
 
 
 INGEST_LANDED_BARS_SQL = f"""
@@ -50,7 +60,10 @@ def append_new_bars(spark: SparkSession, data_dir: str, batch_id: int | None = N
     b = latest_batch_id(landing) if batch_id is None else batch_id
     batch = landing.where(F.col("batch_id") == F.lit(b))
     stored = B.landed_rows(landing.where(F.col("batch_id") < F.lit(b))).select("symbol", "date")
-    return B.new_bars_of_batch(batch, stored).select(*BAR_COLUMNS)
+    added = materialize(spark, B.new_bars_of_batch(batch, stored).select(*BAR_COLUMNS),
+                        "appended_bars")
+    report("appended landing batch", batch_id=b, rows_added=added.count())
+    return added
 
 
 APPEND_NEW_BARS_SQL = f"""
@@ -94,11 +107,16 @@ SELECT * FROM planned WHERE start_date IS NULL OR start_date <= end_date
 """)
 
 
-def filter_top_universe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars of the top-weight list's symbols, the modelling universe."""
-    symbols = B.universe_symbols(read_constituents(spark, data_dir), "top_weight")
-    bars = B.normalize_bars(read_landing(spark, data_dir))
-    return B.filter_universe(bars, symbols).drop("batch_id", "fetched_at")
+def filter_top_universe(spark: SparkSession, data_dir: str,
+                        out_path: str | None = None) -> DataFrame:
+    """Bars of the top-weight list's symbols, the modelling universe.
+
+    Writes the filtered table and logs the row counts before and after the filter.
+    """
+    path = out_path or scratch_path(spark, "top_bars")
+    counts = run_filter_job(spark, data_dir, path)
+    report("filtered bars to the top-weight list", **counts)
+    return spark.read.parquet(path)
 
 
 FILTER_TOP_UNIVERSE_SQL = with_bars("""

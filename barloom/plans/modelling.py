@@ -18,7 +18,7 @@ from ..operators.indicators import add_indicators
 from ..operators.metrics import regression_metrics
 from ..operators.samples import make_sequences
 from ..schema import DEFAULT_CUTOFF, MODEL_FEATURES, OHLCV
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 from ..sources.files import write_table
 from ..sources.tables import read_constituents
 from .common import COMPLETE_PANEL_ROWS_SQL, bars
@@ -56,10 +56,15 @@ def fitted_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.models_of(result)
 
 
-def fit_symbol_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One ridge autoregression per top-weight symbol on 60 rows of 21 scaled features."""
-    return fitted_forecasters(spark, data_dir).select(
-        "symbol", "status", "error", "n_train", "intercept", "weights")
+def fit_symbol_forecasters(spark: SparkSession, data_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """One ridge autoregression per top-weight symbol on 60 rows of 21 scaled features.
+
+    Saves each symbol's model with its scalers and one loss entry per fit.
+    """
+    root = out_dir or scratch_path(spark, "forecasters")
+    models = load_models(spark, train_forecasters(spark, data_dir, root))
+    return models.select("symbol", "status", "error", "n_train", "intercept", "weights")
 
 
 def train_forecasters(spark: SparkSession, data_dir: str, out_dir: str) -> str:
@@ -94,10 +99,13 @@ def score_test_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_saved(spark, data_dir, _saved_models(spark, data_dir))
 
 
-def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Errors per symbol of the saved models on their test samples, without training."""
+def evaluate_saved_models(spark: SparkSession, data_dir: str,
+                          out_path: str | None = None) -> DataFrame:
+    """Errors per symbol of the saved models on their test samples, without training;
+    writes the metrics table."""
     scored = score_test_samples(spark, data_dir)
-    return regression_metrics(scored, ["symbol"])
+    return materialize(spark, regression_metrics(scored, ["symbol"]), "saved_model_metrics",
+                       out_path)
 
 
 def feature_saliency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,10 +130,17 @@ def _backtest_metrics(result: DataFrame) -> DataFrame:
         "n_folds": F.count_distinct("fold").cast("int")})
 
 
-def walk_forward_backtest(spark: SparkSession, data_dir: str, step: int = 200) -> DataFrame:
-    """Refit per fold on all earlier samples, predict one step ahead, errors per symbol."""
-    m = _backtest_metrics(backtest(spark, data_dir, [step]))
-    return m.select("symbol", "n_folds", "n_test", "mse", "rmse", "mae", "r2")
+def walk_forward_backtest(spark: SparkSession, data_dir: str, step: int = 200,
+                          out_dir: str | None = None) -> DataFrame:
+    """Refit per fold on all earlier samples, predict one step ahead, errors per symbol.
+
+    Writes per-fold predictions, per-symbol metrics, one loss entry per fit and
+    the feature saliency of each symbol's last model.
+    """
+    root = out_dir or scratch_path(spark, "backtest")
+    run_backtest_job(spark, data_dir, root, step)
+    return spark.read.parquet(f"{root}/metrics").select(
+        "symbol", "n_folds", "n_test", "mse", "rmse", "mae", "r2")
 
 
 def run_backtest_job(spark: SparkSession, data_dir: str, out_dir: str,
@@ -143,15 +158,25 @@ def run_backtest_job(spark: SparkSession, data_dir: str, out_dir: str,
     result.unpersist()
 
 
-def hyperparameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The walk-forward backtest for each tuned setting, tagged with the setting."""
+def hyperparameter_sweep(spark: SparkSession, data_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """The walk-forward backtest for each tuned setting, tagged with the setting.
+
+    Writes the tagged metrics and, per set, the unweighted means over symbols.
+    """
     steps = sorted({s for *_, s in TUNED_GRID})
     m = _backtest_metrics(backtest(spark, data_dir, steps))
     grid = spark.createDataFrame(
         TUNED_GRID, "hyperparam_set int, batch_size int, epochs int, walkforward_retrain_step int")
-    return (F.broadcast(grid).join(m, grid["walkforward_retrain_step"] == m["step"])
-            .select("hyperparam_set", "batch_size", "epochs", "walkforward_retrain_step",
-                    "symbol", "n_folds", "n_test", "mse", "rmse", "mae", "r2"))
+    tagged = (F.broadcast(grid).join(m, grid["walkforward_retrain_step"] == m["step"])
+              .select("hyperparam_set", "batch_size", "epochs", "walkforward_retrain_step",
+                      "symbol", "n_folds", "n_test", "mse", "rmse", "mae", "r2"))
+    root = out_dir or scratch_path(spark, "sweep")
+    tagged = materialize(spark, tagged, "sweep", f"{root}/metrics")
+    from ..operators.runs import summarize_metrics
+    write_table(summarize_metrics(tagged, ["hyperparam_set", "batch_size", "epochs",
+                                           "walkforward_retrain_step"]), f"{root}/summary")
+    return tagged
 
 
 def last_value_backtest(spark: SparkSession, data_dir: str,
@@ -171,13 +196,22 @@ def last_value_backtest(spark: SparkSession, data_dir: str,
     return regression_metrics(test, ["symbol"])
 
 
-def chronological_split_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """60 OHLCV rows predict the next close, 80/20 split, ridge stand-in, errors per symbol."""
-    result = M.ridge_pass(_ohlcv_rows(spark, data_dir), RIDGE_OHLCV).persist()
-    models = M.models_of(result).select("symbol", "n_train")
+def chronological_split_forecast(spark: SparkSession, data_dir: str,
+                                 out_dir: str | None = None) -> DataFrame:
+    """60 OHLCV rows predict the next close, 80/20 split, ridge stand-in, errors per symbol.
+
+    Saves each model with its scalers, the metrics table and per-feature saliency.
+    """
+    root = out_dir or scratch_path(spark, "chronological_split")
+    result = materialize(spark, M.ridge_pass(_ohlcv_rows(spark, data_dir), RIDGE_OHLCV),
+                         "ridge", f"{root}/fits")
+    models = M.models_of(result)
+    write_table(models.drop("step", "fold"), f"{root}/models")
+    write_table(E.linear_feature_saliency(models, OHLCV), f"{root}/saliency")
     metrics = regression_metrics(M.predictions_of(result), ["symbol"])
-    return models.join(metrics, "symbol").select(
+    out = models.select("symbol", "n_train").join(metrics, "symbol").select(
         "symbol", "n_train", "n_test", "mse", "rmse", "mae", "r2")
+    return materialize(spark, out, "metrics", f"{root}/metrics")
 
 
 def chronological_split_saliency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,13 +239,25 @@ def _forest_status(samples: DataFrame, pred: DataFrame | None, status: DataFrame
     return out.select("symbol", "status", "n_train", "n_test", "mse", "rmse", "mae", "r2")
 
 
+def _save_scalers(samples: DataFrame, path: str) -> None:
+    write_table(samples.select("symbol", "close_min", "close_max").distinct(), path)
+
+
 def forest_forecast_per_symbol(spark: SparkSession, data_dir: str,
-                               model_dir: str | None = None) -> DataFrame:
-    """A 100-tree forest per top-weight symbol on 60 OHLCV rows; held-out errors."""
+                               out_dir: str | None = None) -> DataFrame:
+    """A 100-tree forest per top-weight symbol on 60 OHLCV rows; held-out errors.
+
+    Saves one model and scaler per symbol, the metrics table and the
+    per-symbol feature importances.
+    """
+    root = out_dir or scratch_path(spark, "forests")
     samples = _forest_samples(spark, data_dir).persist()
     keys = [r["symbol"] for r in samples.select("symbol").distinct().collect()]
-    pred, _, status = RF.fit_per_key(samples, sorted(keys), model_dir=model_dir)
-    return _forest_status(samples, pred, status)
+    pred, imps, status = RF.fit_per_key(samples, sorted(keys), model_dir=f"{root}/models")
+    _save_scalers(samples, f"{root}/scalers")
+    write_table(RF.importance_names(imps, OHLCV, 60), f"{root}/importances")
+    return materialize(spark, _forest_status(samples, pred, status), "metrics",
+                       f"{root}/metrics")
 
 
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,10 +270,15 @@ def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pooled_forest_forecast(spark: SparkSession, data_dir: str,
-                           model_dir: str | None = None) -> DataFrame:
-    """One forest on all top-weight symbols' training samples, scored per symbol."""
+                           out_dir: str | None = None) -> DataFrame:
+    """One forest on all top-weight symbols' training samples, scored per symbol.
+
+    Saves the pooled model and the per-symbol scalers.
+    """
+    root = out_dir or scratch_path(spark, "pooled_forest")
     samples = _forest_samples(spark, data_dir).persist()
-    pred = RF.fit_pooled(samples, model_dir=model_dir)
+    _save_scalers(samples, f"{root}/scalers")
+    pred = RF.fit_pooled(samples, model_dir=f"{root}/model")
     keys = samples.where(F.col("split") == "test").select("symbol").distinct().withColumn(
         "status", F.lit("ok"))
     return _forest_status(samples, pred, keys)

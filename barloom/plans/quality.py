@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import clean_symbol
 from ..operators import quality as Q
-from ..session import scratch_path
-from ..sources.files import write_table
+from ..session import materialize
 from ..sources.tables import read_constituents, read_landing
 from .common import bars, with_bars
 
 
-def audit_landed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol: landed, repeated and restated rows, missing or impossible prices."""
-    return Q.audit_landing(read_landing(spark, data_dir))
+def audit_landed_bars(spark: SparkSession, data_dir: str,
+                      out_path: str | None = None) -> DataFrame:
+    """Per symbol: landed, repeated and restated rows, missing or impossible prices; written."""
+    return materialize(spark, Q.audit_landing(read_landing(spark, data_dir)), "landing_audit",
+                       out_path)
 
 
 _CLEAN = "upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g'))"
@@ -69,11 +70,6 @@ FROM per_symbol p LEFT JOIN restated r ON p.symbol = r.symbol
 """
 
 
-def write_audit(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write the landing audit table."""
-    write_table(audit_landed_bars(spark, data_dir), out_path)
-
-
 def bar_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbol-days delivered with differing values, with the first and latest close."""
     return Q.restatements(read_landing(spark, data_dir))
@@ -140,9 +136,10 @@ FROM (SELECT batch_id, fetched_at, symbol, date, open, high, low, close, volume,
 """
 
 
-def coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per symbol: first and last bar, bar count and the weekdays without a bar."""
-    return Q.coverage(bars(spark, data_dir))
+def coverage_audit(spark: SparkSession, data_dir: str,
+                   out_path: str | None = None) -> DataFrame:
+    """Per symbol: first and last bar, bar count and the weekdays without a bar; written."""
+    return materialize(spark, Q.coverage(bars(spark, data_dir)), "coverage", out_path)
 
 
 COVERAGE_AUDIT_SQL = with_bars("""
@@ -174,10 +171,3 @@ SELECT symbol, d AS date, CAST(isodow(d) - 1 AS INTEGER) AS weekday FROM days
 WHERE isodow(d) <= 5
   AND NOT EXISTS (SELECT 1 FROM bars b WHERE b.symbol = days.symbol AND b.date = days.d)
 """)
-
-
-def write_coverage(spark: SparkSession, data_dir: str, out_path: str | None = None) -> str:
-    """Write the coverage audit; returns its path."""
-    path = out_path or scratch_path(spark, "coverage")
-    write_table(coverage_audit(spark, data_dir), path)
-    return path

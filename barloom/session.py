@@ -66,3 +66,19 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path inside the work folder for one job's output."""
     return f"{work_dir(spark)}/barloom/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(spark: SparkSession, df, name: str, out_path: str | None = None):
+    """Write ``df`` as a Parquet table (in the work folder unless a path is given) and
+    read it back: the job's output is stored and later steps start from the
+    written files instead of recomputing the lineage."""
+    path = out_path or scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def report(message: str, **values) -> None:
+    """Log a job's counts under the library's logger."""
+    import logging
+    logging.getLogger("barloom").info("%s %s", message,
+                                      " ".join(f"{k}={v}" for k, v in values.items()))
