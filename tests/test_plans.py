@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
-from barloom.plans import indicators, profile, quality, samples
+from barloom.operators import quality as Q
+from barloom.plans import common, profile, samples
+from barloom.sources.tables import read_landing
 
 BAD = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -18,17 +20,24 @@ def test_panel_has_one_exchange_on_the_symbol(spark, small_dir):
     """The dedupe shuffles partial aggregates on (symbol, date); the windows and the
     recurrence pass then share a single exchange on the symbol."""
     import re
-    plan = _plan(indicators.build_indicator_panel(spark, small_dir))
+    plan = _plan(common.panel(spark, small_dir))
     assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, date#\d+, \d+\)", plan)) == 1
     assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, \d+\)", plan)) == 1
     assert plan.count("Exchange") == 2
     assert "FlatMapGroupsInArrow" in plan and "partial_min" in plan
 
 
+def _coverage(spark, data_dir):
+    return Q.coverage(common.bars(spark, data_dir))
+
+
+def _audit(spark, data_dir):
+    return Q.audit_landing(read_landing(spark, data_dir))
+
+
 @pytest.mark.parametrize("query", [
-    indicators.build_indicator_panel, quality.coverage_audit, quality.audit_landed_bars,
-    profile.correlation_matrix, profile.describe_columns, profile.return_histogram,
-    profile.volatility_ranking, samples.walk_forward_folds,
+    common.panel, _coverage, _audit, profile.correlation_matrix, profile.describe_columns,
+    profile.return_histogram, profile.volatility_ranking, samples.walk_forward_folds,
 ])
 def test_no_row_at_a_time_python_or_cross_joins(spark, small_dir, query):
     plan = _plan(query(spark, small_dir))
