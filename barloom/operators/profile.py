@@ -55,14 +55,13 @@ def describe(df: DataFrame, cols: Sequence[str], accuracy: int = 10000) -> DataF
     """Count, mean, sample std, min, exact interpolated quartiles and max per column."""
     spark = df.sparkSession
     long = long_form(df, cols).where(F.col("value").isNotNull())
-    moments = long.groupBy("column").agg(
-        F.count("value").cast("long").alias("n"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
-        F.max("value").alias("max"))
+    v = F.col("_v")
+    moments = {"mean": F.avg(v), "std": F.stddev_samp(v), "min": F.min(v), "max": F.max(v)}
     quart = interpolated_quantiles(long, ["column"], "value",
-                                   {"p25": 0.25, "p50": 0.5, "p75": 0.75}, accuracy)
+                                   {"p25": 0.25, "p50": 0.5, "p75": 0.75}, accuracy,
+                                   extra=moments)
     names = column_positions(spark, cols)
-    out = (names.join(moments, "column", "left").join(quart.drop("n"), "column", "left")
+    out = (names.join(quart, "column", "left")
            .select("column", "position", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
                    "mean", "std", "min", "p25", "p50", "p75", "max"))
     return out.orderBy("position").drop("position")

@@ -33,11 +33,24 @@ def test_exact_quantiles_match_numpy(spark):
         assert got[g]["n"] == len(vals)
 
 
+def test_refined_brackets_stay_exact(spark):
+    rnd = random.Random(5)
+    groups = {"a": [rnd.gauss(0, 1) for _ in range(30000)],
+              "b": [float(rnd.randint(0, 50)) for _ in range(20000)]}
+    df = _values_frame(spark, groups).repartition(5)
+    got = {r["g"]: r for r in interpolated_quantiles(
+        df, ["g"], "v", {"p10": 0.1, "p50": 0.5, "p99": 0.99}, accuracy=200,
+        max_bracket=300).collect()}
+    for g, vals in groups.items():
+        for name, p in [("p10", 0.1), ("p50", 0.5), ("p99", 0.99)]:
+            assert abs(got[g][name] - np.quantile(vals, p)) < 1e-12, (g, name)
+
+
 def test_order_statistics_ranks_with_repeats(spark):
     vals = list(range(1, 201))
     df = _values_frame(spark, {"x": vals})
-    ranks = {"lo": ("lo", lambda n: F.floor(F.lit(0.01) * n)),
-             "hi": ("hi", lambda n: n - 1 - F.floor(F.lit(0.01) * n))}
+    ranks = {"lo": ("lo", lambda n: int(0.01 * n)),
+             "hi": ("hi", lambda n: n - 1 - int(0.01 * n))}
     r = order_statistics(df, ["g"], "v", {"lo": 0.01, "hi": 0.99}, ranks).first()
     assert (r["lo"], r["hi"]) == (3.0, 198.0)
 
