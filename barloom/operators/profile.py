@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import unit_interval
 from .order_stats import interpolated_quantiles, order_statistics
 
 
