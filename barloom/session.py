@@ -31,6 +31,10 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("BARLOOM_DRIVER_MEMORY", "8g"))
+        # Tasks already run in parallel; one BLAS thread per Python worker avoids
+        # oversubscribing the cores during per-series fits.
+        .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
+        .config("spark.executorEnv.OMP_NUM_THREADS", "1")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
