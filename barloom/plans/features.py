@@ -50,7 +50,7 @@ def minmax_by_symbol(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_C
     p = panel(spark, data_dir).select("symbol", "date", "close").persist()
     scalers = FT.fit_minmax_by_key(_train(p, cutoff), "close")
     path = scaler_path or scratch_path(spark, "close_scalers")
-    scalers.write.mode("overwrite").parquet(path)
+    scalers.write.mode("errorifexists").parquet(path)
     return FT.apply_minmax_by_key(p, spark.read.parquet(path), "close").select(
         "symbol", "date", "close_min", "close_max", "close_scaled")
 
@@ -90,7 +90,7 @@ def winsorize_features(spark: SparkSession, data_dir: str,
     bounds = FT.fit_winsor_bounds(_train(p, cutoff), cols)
     rows = [(c, lo, hi) for c, (lo, hi) in bounds.items()]
     spark.createDataFrame(rows, "column string, lower double, upper double").write.mode(
-        "overwrite").parquet(scratch_path(spark, "winsor_bounds"))
+        "errorifexists").parquet(scratch_path(spark, "winsor_bounds"))
     return FT.apply_winsor(p, bounds).select("symbol", "date", "macd_w", "atr_14_w",
                                              "daily_return_w")
 

@@ -75,9 +75,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def materialize(spark: SparkSession, df, name: str, out_path: str | None = None):
     """Write ``df`` as a Parquet table (in the work folder unless a path is given) and
     read it back: the job's output is stored and later steps start from the
-    written files instead of recomputing the lineage."""
+    written files instead of recomputing the lineage. An existing folder at the
+    given path is an error; the job does not replace it."""
     path = out_path or scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -50,9 +50,13 @@ def read_results(spark: SparkSession, folder: str, glob: str = "*.csv",
     return df.withColumn("source_file", F.col("_metadata.file_name"))
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
-    """Write a table; Parquet by default, CSV with one header per file for export."""
+    """Write a table; Parquet by default, CSV with one header per file for export.
+
+    An existing folder is an error unless the caller asks to append or
+    overwrite, so a job never replaces data it did not write.
+    """
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)

@@ -4,10 +4,11 @@ The stream keeps, per (symbol, trading day), the row that sorts first by
 delivery order (``fetched_at``, ``batch_id``, landed ticker text, landed
 timestamp) in Spark's state store; in update mode each micro-batch emits only
 the keys that are new or whose stored row was beaten by an earlier delivery.
-Those rows are written to a folder named by the micro-batch id, overwritten
-when a batch is replayed after a failure, so replays and restarts never
-duplicate anything. The table is read back as the first delivery per key
-over all written rows, which is an upsert by (symbol, date).
+Those rows are written to a folder named by the micro-batch id. A batch that
+was committed before a failure is skipped when replayed; one that failed part
+way is appended again, and any rows it wrote twice collapse when the table is
+read back as the first delivery per key over all written rows, which is an
+upsert by (symbol, date). Nothing already written is deleted.
 
 Progress (source offsets and state) lives in the checkpoint folder, so a
 stopped stream resumes where it left off; replayed files and repeated rows
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.bars import FIRST_DELIVERY, first_per_key, landed_rows
 from ..schema import BAR_COLUMNS, LANDING_SCHEMA
+from ..sources.files import table_exists
 
 _PAYLOAD = ["open", "high", "low", "close", "volume", "dividends", "stock_splits",
             "batch_id", "fetched_at", "landed_symbol", "landed_ts"]
@@ -46,7 +48,9 @@ def best_rows(stream: DataFrame) -> DataFrame:
 
 def _writer(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
+        path = f"{table_dir}/changes/batch={batch_id}"
+        if not table_exists(batch.sparkSession, f"{path}/_SUCCESS"):
+            batch.write.mode("append").parquet(path)
     return write
 
 
@@ -71,5 +75,5 @@ def read_bar_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, table_dir: str, out_dir: str) -> None:
-    """Write the resolved bar table as a plain snapshot (e.g. nightly)."""
-    read_bar_table(spark, table_dir).write.mode("overwrite").parquet(out_dir)
+    """Write the resolved bar table as a plain snapshot (e.g. nightly) to a new folder."""
+    read_bar_table(spark, table_dir).write.mode("errorifexists").parquet(out_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators.bars import normalize_bars
 from barloom.sources.tables import read_landing
-from barloom.streaming.ingest import read_bar_table, start_ingest
+from barloom.streaming.ingest import _writer, best_rows, read_bar_table, start_ingest
 
 
 def _land_files(spark, small_dir, root, groups):
@@ -43,3 +43,25 @@ def test_stream_survives_restart_and_replay(spark, small_dir):
     want = normalize_bars(land)
     assert got.count() == got.select("symbol", "date").distinct().count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_replayed_micro_batches_change_nothing(spark, small_dir):
+    land = read_landing(spark, small_dir)
+    batch = best_rows(land).persist()
+    table = os.path.join(tempfile.mkdtemp(prefix="stream-"), "table")
+    write = _writer(table)
+    write(batch, 0)
+    files = sorted(os.listdir(os.path.join(table, "changes", "batch=0")))
+    write(batch, 0)  # committed before a failure, replayed: skipped
+    assert sorted(os.listdir(os.path.join(table, "changes", "batch=0"))) == files
+    # Batch 1 failed after writing some rows but before its success marker.
+    part = os.path.join(table, "changes", "batch=1")
+    batch.limit(25).write.parquet(part)
+    os.remove(os.path.join(part, "_SUCCESS"))
+    write(batch, 1)
+    assert os.path.exists(os.path.join(part, "_SUCCESS"))
+    got = read_bar_table(spark, table)
+    want = normalize_bars(land)
+    assert got.count() == got.select("symbol", "date").distinct().count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    batch.unpersist()
