@@ -264,7 +264,7 @@ def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of each lagged OHLCV input, averaged over per-symbol forests."""
     samples = _forest_samples(spark, data_dir).persist()
     keys = [r["symbol"] for r in samples.select("symbol").distinct().collect()]
-    _, imps, _ = RF.fit_per_key(samples, sorted(keys))
+    _, imps, _ = RF.fit_per_key(samples, sorted(keys), predict=False)
     named = RF.importance_names(imps, OHLCV, 60)
     return E.mean_importance(named)
 

@@ -140,3 +140,31 @@ def test_metrics_definitions(spark):
     assert np.isclose(got["A"]["mae"], np.abs(err).mean())
     assert np.isclose(got["A"]["r2"], 1 - (err ** 2).sum() / 2.0)
     assert got["C"]["r2"] == 1.0 and got["D"]["r2"] == 0.0
+
+
+def test_forest_per_key_matches_direct_fits(spark):
+    from barloom.operators import forest as RF
+    bars = (series(spark, "AAA", 40, 1).unionByName(series(spark, "BBB", 30, 2))
+            .unionByName(series(spark, "CCC", 5, 3)))
+    samples = RF.forest_samples(bars, ["f1", "f2", "close"], look_back=3).persist()
+    keys = sorted(r[0] for r in samples.select("symbol").distinct().collect())
+    pred, imps, status = RF.fit_per_key(samples, keys, num_trees=5, max_depth=3, threads=2)
+    got_status = dict(status.collect())
+    for key in keys:
+        mine = samples.where(F.col("symbol") == key)
+        train, test = mine.where(F.col("split") == "train"), mine.where(F.col("split") == "test")
+        if train.count() == 0 or test.count() == 0:
+            assert got_status[key] == "skipped"
+            assert pred.where(F.col("symbol") == key).count() == 0
+            continue
+        assert got_status[key] == "ok"
+        model = RF.forest(5, 42, 3).fit(train)
+        want = {r["label_date"]: r["y_pred"] for r in RF._unscale(model.transform(test)).collect()}
+        got = {r["label_date"]: r["y_pred"] for r in pred.where(F.col("symbol") == key).collect()}
+        assert got.keys() == want.keys()
+        assert all(abs(got[d] - want[d]) < 1e-9 for d in want)
+        weights = sorted((r["pos"], r["importance"])
+                         for r in imps.where(F.col("symbol") == key).collect())
+        assert [w for _, w in weights] == model.featureImportances.toArray().tolist()
+    assert set(got_status) == set(keys) and "ok" in got_status.values()
+    samples.unpersist()
