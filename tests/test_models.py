@@ -168,3 +168,14 @@ def test_forest_per_key_matches_direct_fits(spark):
         assert [w for _, w in weights] == model.featureImportances.toArray().tolist()
     assert set(got_status) == set(keys) and "ok" in got_status.values()
     samples.unpersist()
+
+
+def test_forest_per_key_without_test_samples_skips_every_key(spark):
+    from barloom.operators import forest as RF
+    bars = series(spark, "AAA", 30, 4).unionByName(series(spark, "BBB", 30, 5))
+    train_only = RF.forest_samples(bars, ["f1", "f2", "close"], look_back=3).where(
+        F.col("split") == "train")
+    pred, imps, status = RF.fit_per_key(train_only, ["AAA", "BBB"], num_trees=3, max_depth=2)
+    assert dict(status.collect()) == {"AAA": "skipped", "BBB": "skipped"}
+    assert pred.count() == 0 and imps.count() == 0
+    assert pred.columns == ["symbol", "label_date", "y_true", "y_pred"]
