@@ -138,3 +138,26 @@ def test_describe_against_pandas(spark):
                      ("p25", s.quantile(0.25)), ("p50", s.quantile(0.5)),
                      ("p75", s.quantile(0.75)), ("max", s.max())]:
             assert abs(got[c][k] - v) < 1e-9 * max(1, abs(v)), (c, k)
+
+
+def test_correlations_merge_uneven_partitions(spark):
+    # Rows are placed by a made-up partition id: some partitions are empty, one
+    # holds no values of b, and offsets differ by partition so means must shift.
+    rnd = random.Random(9)
+    rows = []
+    for i in range(900):
+        part = i % 11
+        a = rnd.gauss(part * 100.0, 1)
+        b = None if part == 3 else a * -0.5 + rnd.gauss(0, 2)
+        c = rnd.gauss(0, 1) if i % 4 else None
+        rows.append((part, a, b, c))
+    df = (spark.createDataFrame(rows, "p int, a double, b double, c double")
+          .repartition(17, "p").drop("p"))
+    got = {(r["col_a"], r["col_b"]): r for r in P.correlation_pairs(df, list("abc")).collect()}
+    arr = np.array([[np.nan if v is None else v for v in r[1:]] for r in rows])
+    for x, y in [("a", "b"), ("a", "c"), ("b", "c")]:
+        i, j = "abc".index(x), "abc".index(y)
+        ok = ~np.isnan(arr[:, i]) & ~np.isnan(arr[:, j])
+        want = np.corrcoef(arr[ok, i], arr[ok, j])[0, 1]
+        assert got[(x, y)]["n_pairs"] == ok.sum()
+        assert abs(got[(x, y)]["r"] - want) < 1e-9
