@@ -168,6 +168,8 @@ def hyperparameter_sweep(spark: SparkSession, data_dir: str,
     m = _backtest_metrics(backtest(spark, data_dir, steps))
     grid = spark.createDataFrame(
         TUNED_GRID, "hyperparam_set int, batch_size int, epochs int, walkforward_retrain_step int")
+    # The grid is the fixed list of tuned settings (a handful of rows), so it is
+    # broadcast; the per-symbol metrics stay where they are.
     tagged = (F.broadcast(grid).join(m, grid["walkforward_retrain_step"] == m["step"])
               .select("hyperparam_set", "batch_size", "epochs", "walkforward_retrain_step",
                       "symbol", "n_folds", "n_test", "mse", "rmse", "mae", "r2"))
