@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import minhash
+from . import minhash, repeats
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,3 +17,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of each other, and which one of each group to keep."""
     found = minhash.near_duplicates(table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document without passages that earlier documents hold."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
