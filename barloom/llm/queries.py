@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize, scratch_path
 from ..sources.tables import table_path
-from . import minhash, repeats
+from . import minhash, mixing, repeats, tokenfile, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +27,36 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a model of the labelled ones that aren't held out."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, table(spark, data_dir, "labels"))
+    return toxicity.score(docs, model).select(
+        "doc_id", toxicity.held_out().alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the training mix takes of each document, by its source's target."""
+    rows = table(spark, data_dir, "documents").select(
+        "doc_id", "source", mixing.word_count("text").alias("size"))
+    return mixing.mix(materialize(spark, rows, "word-counts")).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None,
+                end: int = 2) -> DataFrame:
+    """Where each document's token ids lie in the corpus's files, and their checksum.
+
+    ``tokenizer`` is the path of a tokenizer file on the driver; the default is the byte-level
+    vocabulary in the folder that TOKENIZER_DIR names."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        model = file.read()
+    files = scratch_path(spark, "token-files")
+    tokenfile.write_ids(table(spark, data_dir, "documents"), files, model, end)
+    return tokenfile.read_ids(spark, files).select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))

@@ -27,7 +27,7 @@ from .textscan import blocks, byte_values, mix, powers, utf8
 
 WINDOW = 50
 GRAM = 16
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 _LAST = np.iinfo(np.int64).max
 _VALUES = byte_values(False)
 _FOUND = "bucket int, part int, grams binary, contents binary, docs binary"

@@ -1,7 +1,7 @@
 """Vectorised scanning of UTF-8 text columns: words, word hashes and shingles.
 
-Words are runs of bytes other than space and the control bytes 9 to 13, with A-Z
-lower-cased. Every byte gets a random 64-bit value; a word's hash is the polynomial of
+Words are runs of bytes other than space and the control bytes 9 to 13, or of letters and
+digits, with A-Z lower-cased. Every byte gets a random 64-bit value; a word's hash is the polynomial of
 its values, taken from one running sum over a block of texts, so no Python code runs per
 word. Texts are scanned in blocks of about a megabyte, which keeps the working arrays in
 the processor's cache and the memory bounded; a longer single text is one block.
@@ -43,8 +43,13 @@ def byte_values(fold_case: bool) -> np.ndarray:
 
 
 _FOLDED = byte_values(True)
-_IN_WORD = np.ones(256, dtype=bool)
-_IN_WORD[[9, 10, 11, 12, 13, 32]] = False
+#: Bytes that words consist of: all but white space, or only letters and digits (all bytes
+#: of characters beyond ASCII count as letters).
+BETWEEN_SPACES = np.ones(256, dtype=bool)
+BETWEEN_SPACES[[9, 10, 11, 12, 13, 32]] = False
+ALPHANUMERIC = np.arange(256) >= 128
+for _first, _last in (b"az", b"AZ", b"09"):
+    ALPHANUMERIC[_first:_last + 1] = True
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -91,10 +96,11 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
 class Words:
     """The words of a block of texts: their hashes, and where each text's words begin."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray,
+                 letters: np.ndarray = BETWEEN_SPACES):
         n = len(data)
         starts = offsets[:-1][offsets[:-1] < offsets[1:]]
-        inside = _IN_WORD[data]
+        inside = letters[data]
         begins = np.empty(n, bool)
         begins[:1] = True
         np.logical_not(inside[:-1], out=begins[1:])
