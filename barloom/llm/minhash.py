@@ -261,7 +261,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     ``docs`` needs doc_id and text. Returns one row per document: row_key (a hash of the
     text, which tells rows with one doc_id apart), doc_id, n_shingles (size of the set of
     distinct runs of ``width`` words), component_id (the smallest doc_id reachable over
-    links) and kept (doc_id = component_id). A text with fewer words has its whole sequence
+    links), kept (doc_id = component_id) and component (a number that only the group has,
+    null for empty sets). A text with fewer words has its whole sequence
     as its one shingle. Null texts and texts without words have an empty set, are linked
     with nothing and are kept. A null doc_id comes after all others: its row is kept only if
     its whole group has none. Repeated rows with the smallest doc_id of a group are all kept.
@@ -311,8 +312,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
              .withColumn("component", F.coalesce("component", "node")))
     smallest = least.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_node = materialize(spark, least.join(smallest, "component")
-                          .select("node", "component_id"), "groups")
+                          .select("node", "component_id", "component"), "groups")
     return (sketch.join(sized(of_node), "node", "left")
             .select("row_key", "doc_id", "n_shingles",
-                    F.coalesce("component_id", "doc_id").alias("component_id"))
+                    F.when(F.col("node").isNull(), F.col("doc_id"))
+                    .otherwise(F.col("component_id")).alias("component_id"), "component")
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))

@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 
 from ..session import materialize, scratch_path
 from ..sources.tables import table_path
-from . import minhash, mixing, repeats, tokenfile, toxicity
+from . import (minhash, mixing, neighbors, repeats, sentencepieces, tokenfile, toxicity,
+               urlfilter)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def tokenizer_file(name: str, path: str | None = None) -> bytes:
+    """A tokenizer's file: the one at ``path``, or ``name`` in the folder TOKENIZER_DIR."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are near copies of each other, and which one of each group to keep."""
     found = minhash.near_duplicates(table(spark, data_dir, "documents"))
@@ -48,15 +55,38 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None,
                 end: int = 2) -> DataFrame:
-    """Where each document's token ids lie in the corpus's files, and their checksum.
-
-    ``tokenizer`` is the path of a tokenizer file on the driver; the default is the byte-level
-    vocabulary in the folder that TOKENIZER_DIR names."""
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as file:
-        model = file.read()
+    """Where each document's token ids lie in the corpus's files, and their checksum."""
+    model = tokenizer_file("byte_bpe_50k.json", tokenizer).decode()
     files = scratch_path(spark, "token-files")
     tokenfile.write_ids(table(spark, data_dir, "documents"), files, model, end)
     return tokenfile.read_ids(spark, files).select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Each document's piece ids, and whether decoding them gives its text back."""
+    model = tokenizer_file("piece_bpe_32k.model", tokenizer)
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = sentencepieces.decode(sentencepieces.encode(docs, model), model)
+    text = F.translate(F.coalesce("text", F.lit("")), "\u2581", " ")
+    return found.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
+                        (F.col("decoded") == text).alias("restored"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every 20th vector, among all others."""
+    vectors = table(spark, data_dir, "embeddings")
+    return neighbors.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+#: Hosts and path beginnings that the crawl blocks or allows.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
+             ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the crawl's rules allow each page, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urlfilter.judge(table(spark, data_dir, "pages").select("page_id", "url"), rules).select(
+        "page_id", "host", "path", "rule", "verdict")
