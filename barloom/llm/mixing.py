@@ -134,7 +134,7 @@ def mix(rows: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     times, so it should be a written table."""
     spark = rows.sparkSession
     own = [c for c in rows.columns if c not in ("source_size", "target", "copies", "taken")]
-    rows = rows.select(*own).withColumn("key", source_key())
+    rows = rows.select("doc_id", "size", source_key().alias("key"), F.struct(*own).alias("row"))
     buckets = -(-rows.count() // GROUP_ROWS) or 1
     order = F.xxhash64(F.col("doc_id"), F.lit(17))
     rows = rows.withColumn("order", order).withColumn("bucket", F.expr(f"pmod(order, {buckets}L)"))
@@ -165,5 +165,5 @@ def mix(rows: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
             .join(sized(copies), ["key", "size", "bucket"], "left")
             .withColumn("copies", F.coalesce(each, F.lit(0)).cast("long"))
             .join(sized(totals), "key")
-            .select(*own, "source_size", "target", "copies",
+            .select("row.*", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))

@@ -104,6 +104,6 @@ def judge(pages: DataFrame, rules: DataFrame) -> DataFrame:
     # keys come with the longer host first, which the sort by length keeps
     longest = F.aggregate(F.concat(*found.values()), F.lit(None).cast("string"), lambda best, key: F.when(
         best.isNull() | (F.char_length(key) > F.char_length(best)), key).otherwise(best))
-    return (pages.withColumn("allowed", found["allow"]).withColumn("rule", longest)
-            .withColumn("verdict", F.when(F.col("rule").isNull() | F.array_contains("allowed", F.col("rule")),
-                                          "allow").otherwise("block")).drop("allowed"))
+    return (pages.withColumn("_allowed", found["allow"]).withColumn("rule", longest)
+            .withColumn("verdict", F.when(F.col("rule").isNull() | F.array_contains("_allowed", F.col("rule")),
+                                          "allow").otherwise("block")).drop("_allowed"))

@@ -29,15 +29,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     alike = (found.where("kept AND component IS NOT NULL").groupBy("component")
              .agg(F.count("*").alias("n")).where("n > 1"))
     alike = found.where("kept").join(alike, "component").select(
-        F.col("doc_id").alias("id"), F.col("row_key").alias("key"), "component").distinct()
-    gone = found.where("NOT kept").select(F.col("doc_id").alias("id"), F.col("row_key").alias("key"),
-                                          F.lit(None).cast("long").alias("component"))
+        F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"), F.col("component").alias("_component")).distinct()
+    gone = found.where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"),
+                                          F.lit(None).cast("long").alias("_component"))
     special = materialize(spark, gone.distinct().union(alike), "not-kept")
-    same_row = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
+    same_row = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
     kept = docs.join(sized(special), same_row, "left_anti")
-    alike = special.where("component IS NOT NULL")
+    alike = special.where("_component IS NOT NULL")
     if alike.limit(1).count():
-        kept = kept.union(docs.join(sized(alike), same_row).dropDuplicates(["component"])
+        kept = kept.union(docs.join(sized(alike), same_row).dropDuplicates(["_component"])
                           .select(*docs.columns))
     return kept
 
@@ -59,12 +59,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     rows = materialize(spark, docs.select("doc_id", "source", F.xxhash64("text").alias("row_key"),
                                           mixing.word_count("text").alias("size")), "word-counts")
     taken = (mixing.mix(rows).where("copies > 0")
-             .groupBy(F.col("doc_id").alias("id"), F.col("row_key").alias("key"))
-             .agg(F.max("copies").alias("copies")))
+             .groupBy(F.col("doc_id").alias("_id"), F.col("row_key").alias("_key"))
+             .agg(F.max("copies").alias("_copies")))
     taken = materialize(spark, taken, "taken")
-    same_row = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
+    same_row = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
     return (docs.join(sized(taken), same_row)
-            .withColumn("copy", F.explode(F.expr("sequence(1L, copies)"))).select(*docs.columns))
+            .withColumn("_copy", F.explode(F.expr("sequence(1L, _copies)"))).select(*docs.columns))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
