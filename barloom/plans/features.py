@@ -13,7 +13,7 @@ from ..functions.columns import clip, log1p_safe, safe_ratio
 from ..operators import features as FT
 from ..operators.indicators import forward_fill, with_diff
 from ..schema import DEFAULT_CUTOFF, PANEL_NUMERIC, PCA_PRICE_COLUMNS
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 from .common import PANEL_SQL, PANEL_WITHOUT_RECURRENCES_SQL, correlation_sql, panel
 
 
@@ -29,7 +29,7 @@ def _split(cutoff: str):
 def standardize_features(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF,
                          params_path: str | None = None) -> DataFrame:
     """Z-scores of the 25 numeric panel columns, fitted on the training period."""
-    p = panel(spark, data_dir).persist()
+    p = materialize(spark, panel(spark, data_dir), "panel")
     scaler = FT.Standardizer.fit(_train(p, cutoff), PANEL_NUMERIC)
     scaler.save(spark, params_path or scratch_path(spark, "standardizer"))
     return scaler.transform(p.withColumn("split", _split(cutoff))).select(
@@ -39,7 +39,7 @@ def standardize_features(spark: SparkSession, data_dir: str, cutoff: str = DEFAU
 def minmax_scale_global(spark: SparkSession, data_dir: str,
                         cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """RSI and daily return scaled to [0, 1] with training-period min and max."""
-    p = panel(spark, data_dir).persist()
+    p = materialize(spark, panel(spark, data_dir), "panel")
     scaler = FT.MinMaxScaler.fit(_train(p, cutoff), ["rsi_14", "daily_return"])
     return scaler.transform(p).select("symbol", "date", "rsi_14_scaled", "daily_return_scaled")
 
@@ -47,7 +47,7 @@ def minmax_scale_global(spark: SparkSession, data_dir: str,
 def minmax_by_symbol(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF,
                      scaler_path: str | None = None) -> DataFrame:
     """Each symbol's close scaled with its own training-period min and max."""
-    p = panel(spark, data_dir).select("symbol", "date", "close").persist()
+    p = materialize(spark, panel(spark, data_dir).select("symbol", "date", "close"), "closes")
     scalers = FT.fit_minmax_by_key(_train(p, cutoff), "close")
     path = scaler_path or scratch_path(spark, "close_scalers")
     scalers.write.mode("errorifexists").parquet(path)
@@ -71,7 +71,7 @@ def _pca(spark: SparkSession, p: DataFrame, cutoff: str, path: str | None = None
 def pca_price_components(spark: SparkSession, data_dir: str,
                          cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Three principal components of eleven standardized price columns, and the volatility ratio."""
-    p = panel(spark, data_dir).persist()
+    p = materialize(spark, panel(spark, data_dir), "panel")
     return _pca(spark, p, cutoff).select("symbol", "date", "pc1", "pc2", "pc3",
                                          "volatility_ratio")
 
@@ -85,7 +85,7 @@ def prune_correlated_features(spark: SparkSession, data_dir: str,
 def winsorize_features(spark: SparkSession, data_dir: str,
                        cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """MACD, ATR and daily return clamped to their 1st and 99th training order statistics."""
-    p = panel(spark, data_dir).persist()
+    p = materialize(spark, panel(spark, data_dir), "panel")
     cols = ["macd", "atr_14", "daily_return"]
     bounds = FT.fit_winsor_bounds(_train(p, cutoff), cols)
     rows = [(c, lo, hi) for c, (lo, hi) in bounds.items()]
@@ -98,8 +98,9 @@ def winsorize_features(spark: SparkSession, data_dir: str,
 def fill_missing_mean(spark: SparkSession, data_dir: str,
                       cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Missing volatility ratios replaced by the training-period mean ratio."""
-    p = panel(spark, data_dir).persist()
-    ratios = _pca(spark, p, cutoff).select("symbol", "date", "volatility_ratio").persist()
+    p = materialize(spark, panel(spark, data_dir), "panel")
+    ratios = materialize(
+        spark, _pca(spark, p, cutoff).select("symbol", "date", "volatility_ratio"), "ratios")
     mean = _train(ratios, cutoff).agg(F.avg("volatility_ratio")).first()[0]
     filled = F.col("volatility_ratio") if mean is None else F.coalesce(
         "volatility_ratio", F.lit(float(mean)))
@@ -110,31 +111,29 @@ def preprocess_panel(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_C
                      threshold: float = 0.95) -> DataFrame:
     """The whole preprocessing job: a model-ready table with a split marker.
 
-    Forward-fills prices, drops incomplete rows, labels each row with the next
-    close, then (fitting on the training period only) adds log volume and OBV,
+    Forward-fills every numeric column, labels each row with the next close, drops the
+    rows before a symbol's indicators begin and its last one, then (fitting on the training period only) adds log volume and OBV,
     clipped returns, the trend flag and RSI change on unscaled values,
     z-scores, [0, 1] scaling of RSI and return, symbol indicators, three price
     components with the volatility ratio (missing ratios filled with the
     training mean), winsorized MACD, ATR and return, and calendar features, and
-    finally drops the columns the correlation pruning rejects. Keys and the
-    label are never pruned.
+    finally drops the columns the correlation pruning rejects, and the prices that
+    the components stand for. Keys and the label are never pruned.
     """
     from ..operators.indicators import next_value
-    p = panel(spark, data_dir)
-    p = forward_fill(p, ["open", "high", "low", "close", "volume"])
-    cond = F.lit(True)
+    p = next_value(forward_fill(panel(spark, data_dir), PANEL_NUMERIC), "close", "next_close")
+    cond = F.col("next_close").isNotNull()
     for c in PANEL_NUMERIC:
         cond = cond & F.col(c).isNotNull()
-    p = next_value(p.where(cond), "close", "next_close")
-    p = with_diff(p, "rsi_14", "rsi_14_change", fill=0.0)
-    p = p.withColumns({
+    p = with_diff(p.where(cond), "rsi_14", "rsi_14_change", fill=0.0)
+    p = materialize(spark, p.withColumns({
         "split": _split(cutoff),
         "log_volume": log1p_safe("volume"),
         "log_abs_obv": log1p_safe(F.abs(F.col("obv"))),
         "daily_return_clipped": clip("daily_return", -0.3, 0.3),
         "trend": F.when(F.col("macd_hist_slope") > 0, 1).otherwise(0),
         "day_of_week": F.weekday("date"), "month": F.month("date"), "year": F.year("date"),
-    }).persist()
+    }), "labelled-panel")
     train = _train(p, cutoff)
     p = FT.Standardizer.fit(train, PANEL_NUMERIC).transform(p)
     p = FT.MinMaxScaler.fit(train, ["rsi_14", "daily_return"]).transform(p)
@@ -145,8 +144,8 @@ def preprocess_panel(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_C
         p = p.withColumn("volatility_ratio", F.coalesce("volatility_ratio", F.lit(float(mean))))
     p = FT.apply_winsor(p, FT.fit_winsor_bounds(train, ["macd", "atr_14", "daily_return"]))
     keep = FT.prune_correlated(train, PANEL_NUMERIC, threshold).collect()
-    dropped = [f"z_{r['column']}" for r in keep if not r["kept"]]
-    return p.drop(*dropped)
+    dropped = {r["column"] for r in keep if not r["kept"]} | set(PCA_PRICE_COLUMNS)
+    return p.drop(*dropped, *[f"z_{c}" for c in dropped])
 
 
 _PANEL = f"WITH p AS ({PANEL_WITHOUT_RECURRENCES_SQL})\n"

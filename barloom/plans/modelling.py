@@ -253,7 +253,7 @@ def forest_forecast_per_symbol(spark: SparkSession, data_dir: str,
     per-symbol feature importances.
     """
     root = out_dir or scratch_path(spark, "forests")
-    samples = _forest_samples(spark, data_dir).persist()
+    samples = materialize(spark, _forest_samples(spark, data_dir), "samples")
     keys = [r["symbol"] for r in samples.select("symbol").distinct().collect()]
     pred, imps, status = RF.fit_per_key(samples, sorted(keys), model_dir=f"{root}/models")
     _save_scalers(samples, f"{root}/scalers")
@@ -264,7 +264,7 @@ def forest_forecast_per_symbol(spark: SparkSession, data_dir: str,
 
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of each lagged OHLCV input, averaged over per-symbol forests."""
-    samples = _forest_samples(spark, data_dir).persist()
+    samples = materialize(spark, _forest_samples(spark, data_dir), "samples")
     keys = [r["symbol"] for r in samples.select("symbol").distinct().collect()]
     _, imps, _ = RF.fit_per_key(samples, sorted(keys), predict=False)
     named = RF.importance_names(imps, OHLCV, 60)
@@ -278,7 +278,7 @@ def pooled_forest_forecast(spark: SparkSession, data_dir: str,
     Saves the pooled model and the per-symbol scalers.
     """
     root = out_dir or scratch_path(spark, "pooled_forest")
-    samples = _forest_samples(spark, data_dir).persist()
+    samples = materialize(spark, _forest_samples(spark, data_dir), "samples")
     _save_scalers(samples, f"{root}/scalers")
     pred = RF.fit_pooled(samples, model_dir=f"{root}/model")
     keys = samples.where(F.col("split") == "test").select("symbol").distinct().withColumn(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import profile as P
 from ..schema import PANEL_COLUMNS, PANEL_NUMERIC
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 from ..sources.files import write_table
 from .common import PANEL_SQL, PANEL_WITHOUT_RECURRENCES_SQL, correlation_sql, panel
 
@@ -26,7 +26,7 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of every numeric column."""
-    return P.describe(panel(spark, data_dir).persist(), PANEL_NUMERIC)
+    return P.describe(materialize(spark, panel(spark, data_dir), "panel"), PANEL_NUMERIC)
 
 
 def symbol_close_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,26 +48,29 @@ def correlation_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_correlations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The five most positive and five most negative column correlations."""
-    pairs = P.correlation_pairs(panel(spark, data_dir), PANEL_NUMERIC).persist()
+    pairs = materialize(
+        spark, P.correlation_pairs(panel(spark, data_dir), PANEL_NUMERIC), "correlations")
     return P.top_correlations(pairs, k)
 
 
 def return_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
     """Daily returns over all symbols in 100 equal-width bins."""
-    return P.histogram(panel(spark, data_dir).select("daily_return").persist(), "daily_return",
-                       bins)
+    return P.histogram(materialize(
+        spark, panel(spark, data_dir).select("daily_return"), "returns"), "daily_return", bins)
 
 
 def rsi_histogram_by_symbol(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """RSI per symbol in 20 equal-width bins over the symbol's own range."""
-    return P.histogram(panel(spark, data_dir).select("symbol", "rsi_14").persist(), "rsi_14",
+    return P.histogram(materialize(
+        spark, panel(spark, data_dir).select("symbol", "rsi_14"), "rsi"), "rsi_14",
                        bins, ["symbol"])
 
 
 def indicator_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of RSI, MACD and ATR over the whole panel."""
     cols = ["rsi_14", "macd", "atr_14"]
-    return P.box_stats(panel(spark, data_dir).select(*cols).persist(), cols)
+    return P.box_stats(materialize(
+        spark, panel(spark, data_dir).select(*cols), "panel"), cols)
 
 
 def volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,12 @@
 """Continuous ingest of landed bar files into the bar table.
 
-The stream keeps, per (symbol, trading day), the row that sorts first by
-delivery order (``fetched_at``, ``batch_id``, landed ticker text, landed
-timestamp) in Spark's state store; in update mode each micro-batch emits only
-the keys that are new or whose stored row was beaten by an earlier delivery.
-Those rows are written to a folder named by the micro-batch id. A batch that
-was committed before a failure is skipped when replayed; one that failed part
-way is appended again, and any rows it wrote twice collapse when the table is
-read back as the first delivery per key over all written rows, which is an
-upsert by (symbol, date). Nothing already written is deleted.
-
-Progress (source offsets and state) lives in the checkpoint folder, so a
-stopped stream resumes where it left off; replayed files and repeated rows
-cannot beat the row already stored for their key, so they change nothing.
+Each micro-batch is reduced to the first delivery of each of its (symbol, trading day) keys,
+by ``fetched_at``, ``batch_id``, landed ticker text and landed timestamp, and appended to the
+table's changes. Reading the table resolves the changes the same way over all that was ever
+written, which is an upsert by (symbol, date). So a micro-batch that is replayed after a
+failure, or by a new checkpoint on an existing table, is written again and changes nothing,
+and the stream holds no state but the source's offsets in the checkpoint folder. ``compact``
+writes the resolved table as a snapshot.
 """
 
 from __future__ import annotations
@@ -23,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.bars import FIRST_DELIVERY, first_per_key, landed_rows
 from ..schema import BAR_COLUMNS, LANDING_SCHEMA
-from ..sources.files import table_exists
 
 _PAYLOAD = ["open", "high", "low", "close", "volume", "dividends", "stock_splits",
             "batch_id", "fetched_at", "landed_symbol", "landed_ts"]
@@ -38,9 +31,9 @@ def landed_stream(spark: SparkSession, landing_dir: str, glob: str = "*.parquet"
     return reader.parquet(landing_dir)
 
 
-def best_rows(stream: DataFrame) -> DataFrame:
-    """Per key, the first delivery seen so far (a stateful streaming aggregate)."""
-    rows = landed_rows(stream)
+def best_rows(batch: DataFrame) -> DataFrame:
+    """Per key, the first delivery of a batch of landed rows."""
+    rows = landed_rows(batch)
     fields = list(FIRST_DELIVERY) + [c for c in _PAYLOAD if c not in FIRST_DELIVERY]
     best = rows.groupBy("symbol", "date").agg(F.min(F.struct(*fields)).alias("_b"))
     return best.select("symbol", "date", *[F.col(f"_b.{c}").alias(c) for c in _PAYLOAD])
@@ -48,9 +41,7 @@ def best_rows(stream: DataFrame) -> DataFrame:
 
 def _writer(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = f"{table_dir}/changes/batch={batch_id}"
-        if not table_exists(batch.sparkSession, f"{path}/_SUCCESS"):
-            batch.write.mode("append").parquet(path)
+        best_rows(batch).write.mode("append").parquet(f"{table_dir}/changes")
     return write
 
 
@@ -60,8 +51,7 @@ def start_ingest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoi
                  processing_time: str = "1 minute") -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops after the landed files."""
     stream = landed_stream(spark, landing_dir, glob, max_files_per_trigger)
-    writer = (best_rows(stream).writeStream.outputMode("update")
-              .foreachBatch(_writer(table_dir))
+    writer = (stream.writeStream.foreachBatch(_writer(table_dir))
               .option("checkpointLocation", checkpoint_dir))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators.bars import normalize_bars
 from barloom.sources.tables import read_landing
-from barloom.streaming.ingest import _writer, best_rows, read_bar_table, start_ingest
+from barloom.streaming.ingest import read_bar_table, start_ingest
 
 
 def _land_files(spark, small_dir, root, groups):
@@ -45,23 +45,22 @@ def test_stream_survives_restart_and_replay(spark, small_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_replayed_micro_batches_change_nothing(spark, small_dir):
-    land = read_landing(spark, small_dir)
-    batch = best_rows(land).persist()
-    table = os.path.join(tempfile.mkdtemp(prefix="stream-"), "table")
-    write = _writer(table)
-    write(batch, 0)
-    files = sorted(os.listdir(os.path.join(table, "changes", "batch=0")))
-    write(batch, 0)  # committed before a failure, replayed: skipped
-    assert sorted(os.listdir(os.path.join(table, "changes", "batch=0"))) == files
-    # Batch 1 failed after writing some rows but before its success marker.
-    part = os.path.join(table, "changes", "batch=1")
-    batch.limit(25).write.parquet(part)
-    os.remove(os.path.join(part, "_SUCCESS"))
-    write(batch, 1)
-    assert os.path.exists(os.path.join(part, "_SUCCESS"))
-    got = read_bar_table(spark, table)
-    want = normalize_bars(land)
-    assert got.count() == got.select("symbol", "date").distinct().count()
+def test_restarts_lose_no_bars(spark, small_dir):
+    """A stop between a micro-batch's write and its commit, and a new checkpoint on a table that
+    exists, with files that landed since."""
+    root = tempfile.mkdtemp(prefix="stream-")
+    os.makedirs(os.path.join(root, "landing"))
+    land = _land_files(spark, small_dir, root, 4)
+    table, landing_dir = os.path.join(root, "table"), os.path.join(root, "landing")
+    later = os.path.join(root, "later")
+    os.rename(os.path.join(landing_dir, "f3.parquet"), later)
+    ck = os.path.join(root, "ck")
+    start_ingest(spark, landing_dir, table, ck).awaitTermination()
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(ck, "commits", name))
+    start_ingest(spark, landing_dir, table, ck).awaitTermination()
+    os.rename(later, os.path.join(landing_dir, "f3.parquet"))
+    start_ingest(spark, landing_dir, table, os.path.join(root, "new")).awaitTermination()
+    got, want = read_bar_table(spark, table), normalize_bars(land)
+    assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    batch.unpersist()
