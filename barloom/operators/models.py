@@ -122,47 +122,75 @@ class _RunningGram:
         a[np.diag_indices_from(a)] += penalty
         c = self.xy - n * mx * my
         w = np.linalg.solve(a, c)
+        if not np.isfinite(w).all():
+            raise ValueError("the weights are not finite")
         b = my - mx @ w
         sse = (self.yy - 2 * b * self.y - 2 * (w @ self.xy) + n * b * b
                + 2 * b * (w @ self.x) + w @ self.xx @ w)
         return float(b), w, float(max(sse, 0.0) / n)
 
 
-def _result_table(rows: list[dict]):
+def _arrow_schema():
     import pyarrow as pa
-    cols = {f.name: [r.get(f.name) for r in rows] for f in RESULT_SCHEMA.fields}
-    arrow_schema = pa.schema([
+    numbers = pa.list_(pa.float64())
+    return pa.schema([
         ("symbol", pa.string()), ("step", pa.int32()), ("fold", pa.int32()),
         ("kind", pa.string()), ("label_date", pa.date32()), ("y_true", pa.float64()),
         ("y_pred", pa.float64()), ("n_train", pa.int64()), ("intercept", pa.float64()),
-        ("weights", pa.list_(pa.float64())), ("feature_min", pa.list_(pa.float64())),
-        ("feature_max", pa.list_(pa.float64())), ("close_min", pa.float64()),
-        ("close_max", pa.float64()), ("loss", pa.float64()), ("status", pa.string()),
-        ("error", pa.string())])
-    return pa.table(cols, schema=arrow_schema)
+        ("weights", numbers), ("feature_min", numbers), ("feature_max", numbers),
+        ("close_min", pa.float64()), ("close_max", pa.float64()), ("loss", pa.float64()),
+        ("status", pa.string()), ("error", pa.string())])
+
+
+def _model_rows(rows: list[dict]):
+    import pyarrow as pa
+    return pa.Table.from_pylist(rows, schema=_arrow_schema())
+
+
+def _prediction_rows(symbol: str, step: int | None, fold: int, days: np.ndarray,
+                     truth: np.ndarray, pred: np.ndarray | None):
+    """Prediction rows of one fold as Arrow columns; without a model ``y_pred`` is NULL."""
+    import pyarrow as pa
+    n = len(days)
+    given = {"symbol": pa.repeat(pa.scalar(symbol), n), "kind": pa.repeat(pa.scalar("prediction"), n),
+             "fold": pa.array(np.full(n, fold, dtype="int32")),
+             "label_date": pa.array(days.astype("int32")).cast(pa.date32()),
+             "y_true": pa.array(truth)}
+    if step is not None:
+        given["step"] = pa.array(np.full(n, step, dtype="int32"))
+    if pred is not None:
+        given["y_pred"] = pa.array(pred)
+    schema = _arrow_schema()
+    return pa.table([given.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
 
 
 def _fit_group(table, cfg: RidgeConfig, cfg_steps=None, chunk: int = 512):
     """All fits and predictions of one key, for every retraining step, as result rows.
 
     The expanding training sets of all steps are prefixes of one sample order,
-    so one running Gram sum serves every fold of every step.
+    so one running Gram sum serves every fold of every step. Rows with a NULL among
+    the features or the target are left out; a key without samples still gets its
+    error row. A fold that has no model, or a key without rows to scale prices by,
+    keeps its prediction rows, with NULL as the prediction.
     """
     import datetime as dt
+
+    import pyarrow as pa
     symbol = table.column("symbol")[0].as_py()
     table = table.sort_by("date")
-    base = {"symbol": symbol, "step": None}
     days = _days(table, "date")
     feats = np.column_stack([_col(table, f) for f in cfg.features])
     target = _col(table, cfg.target)
+    complete = ~(np.isnan(feats).any(axis=1) | np.isnan(target))
+    days, feats, target = days[complete], feats[complete], target[complete]
     n, look_back = len(target), cfg.look_back
     m = n - look_back
     epoch = dt.date(1970, 1, 1)
     cutoff = (dt.date.fromisoformat(cfg.cutoff) - epoch).days
     if m <= 0:
-        return _result_table([{**base, "step": st, "fold": 0, "kind": "model", "n_train": 0,
-                               "status": "error", "error": "no samples"}
-                              for st in (cfg_steps or [None])])
+        return _model_rows([{"symbol": symbol, "step": st, "fold": 0, "kind": "model",
+                             "n_train": 0, "status": "error", "error": "no samples"}
+                            for st in (cfg_steps or [None])])
     label_days = days[look_back:]
     if cfg.split == "date":
         is_train = label_days < cutoff
@@ -184,8 +212,9 @@ def _fit_group(table, cfg: RidgeConfig, cfg_steps=None, chunk: int = 512):
     scaled = _scale(feats, lo, hi)
     y_all = _scale(target[look_back:], np.array(tlo), np.array(thi))
     samples = _Samples(scaled[:-1] if m > 0 else scaled, look_back)
-    scaler = {"feature_min": lo.tolist(), "feature_max": hi.tolist(),
-              "close_min": tlo, "close_max": thi}
+    has_scaler = bool(scale_rows.any())
+    scaler = ({"feature_min": lo.tolist(), "feature_max": hi.tolist(),
+               "close_min": tlo, "close_max": thi} if has_scaler else {})
     test_idx = np.flatnonzero(~is_train)
     first = int(test_idx[0]) if len(test_idx) else m_train
     steps = cfg_steps if cfg_steps else [None]
@@ -202,47 +231,44 @@ def _fit_group(table, cfg: RidgeConfig, cfg_steps=None, chunk: int = 512):
                     key=lambda e: (e[0], -1 if e[1] is None else e[1]))
     gram = _RunningGram(samples.view.shape[1] * samples.view.shape[2])
     added = 0
-    out: list[dict] = []
-    span = thi - tlo if np.isfinite(thi - tlo) else 0.0
+    models: list[dict] = []
+    predictions = []
     solved: dict[int, tuple[float, np.ndarray, float]] = {}
     for start, st, fold, stop in events:
         while added < start:
             nxt = min(added + chunk, start)
             gram.add(samples.block(added, nxt), y_all[added:nxt])
             added = nxt
-        tag = {"symbol": symbol, "step": st}
-        row = {**tag, "fold": fold, "kind": "model", "n_train": gram.n, **scaler}
+        row = {"symbol": symbol, "step": st, "fold": fold, "kind": "model", "n_train": gram.n,
+               **scaler}
+        model = None
         if gram.n == 0:
-            out.append({**row, "status": "error", "error": "no training samples"})
-            continue
-        try:
-            if start not in solved:
-                solved[start] = gram.solve(cfg.penalty)
-            b, w, loss = solved[start]
-        except np.linalg.LinAlgError as exc:
-            out.append({**row, "status": "error", "error": f"fit failed: {exc}"})
-            continue
-        out.append({**row, "intercept": b, "weights": w.tolist(), "loss": loss,
-                    "status": "ok"})
+            models.append({**row, "status": "error", "error": "no training samples"})
+        else:
+            try:
+                if start not in solved:
+                    solved[start] = gram.solve(cfg.penalty)
+                model = solved[start]
+                models.append({**row, "intercept": model[0], "weights": model[1].tolist(),
+                               "loss": model[2], "status": "ok"})
+            except Exception as exc:  # one key's failure must not stop the others
+                models.append({**row, "status": "error", "error": f"fit failed: {exc}"})
         for a in range(start, stop, chunk):
             z = min(a + chunk, stop)
-            pred = b + samples.block(a, z) @ w
-            truth = target[look_back + a: look_back + z]
-            for i in range(z - a):
-                out.append({**tag, "fold": fold, "kind": "prediction",
-                            "label_date": epoch + dt.timedelta(days=int(label_days[a + i])),
-                            "y_true": float(truth[i]),
-                            "y_pred": float(pred[i] * span + tlo)})
-    return _result_table(out)
+            pred = None
+            if model is not None and has_scaler:
+                pred = (model[0] + samples.block(a, z) @ model[1]) * (thi - tlo) + tlo
+            predictions.append(_prediction_rows(symbol, st, fold, label_days[a:z],
+                                                target[look_back + a: look_back + z], pred))
+    return pa.concat_tables([_model_rows(models), *predictions])
 
 
 def model_input(panel: DataFrame, cfg: RidgeConfig) -> DataFrame:
-    """The complete rows a fit needs: key, date and the feature and target columns."""
+    """What a fit reads: key, date and the feature and target columns.
+
+    Incomplete rows stay in, so that a key without a complete row is reported too."""
     cols = list(dict.fromkeys(list(cfg.features) + [cfg.target]))
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return panel.select("symbol", "date", *[F.col(c).cast("double") for c in cols]).where(cond)
+    return panel.select("symbol", "date", *[F.col(c).cast("double") for c in cols])
 
 
 def ridge_pass(rows: DataFrame, cfg: RidgeConfig,

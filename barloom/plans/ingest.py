@@ -26,14 +26,12 @@ def ingest_landed_bars(spark: SparkSession, data_dir: str,
                        out_path: str | None = None) -> DataFrame:
     """The bar table after appending every landing batch in ascending batch order.
 
-    Writes the table and logs how many rows each batch added.
+    Writes the table, and how many rows each batch added to ``<table>_batches``. If
+    the table exists, only keys that it lacks are appended.
     """
-    table = materialize(spark, B.bars_from_batches(read_landing(spark, data_dir)), "bars",
-                        out_path)
-    per_batch = B.rows_added_per_batch(table).agg(
-        F.count(F.lit(1)).alias("batches"), F.sum("rows_added").alias("rows")).first()
-    report("ingested landing batches", batches=per_batch["batches"], rows=per_batch["rows"])
-    return table
+    path = out_path or scratch_path(spark, "bars")
+    backfill_bar_table(read_landing(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
 INGEST_LANDED_BARS_SQL = f"""
@@ -54,14 +52,19 @@ def latest_batch_id(landing: DataFrame) -> int | None:
     return None if row is None else row["b"]
 
 
-def append_new_bars(spark: SparkSession, data_dir: str, batch_id: int | None = None) -> DataFrame:
-    """Rows of batch B (default: the newest) whose key is not stored by earlier batches."""
+def append_new_bars(spark: SparkSession, data_dir: str, batch_id: int | None = None,
+                    table_path: str | None = None) -> DataFrame:
+    """Append batch B (default: the newest) to the bar table; returns the rows added.
+
+    ``table_path`` names the stored table. Without it, or where there is none yet, the
+    table is first built from the batches before B.
+    """
     landing = read_landing(spark, data_dir)
     b = latest_batch_id(landing) if batch_id is None else batch_id
-    batch = landing.where(F.col("batch_id") == F.lit(b))
-    stored = B.landed_rows(landing.where(F.col("batch_id") < F.lit(b))).select("symbol", "date")
-    added = materialize(spark, B.new_bars_of_batch(batch, stored).select(*BAR_COLUMNS),
-                        "appended_bars")
+    path = table_path or scratch_path(spark, "bars")
+    if not table_exists(spark, path):
+        write_table(B.bars_from_batches(landing.where(F.col("batch_id") < F.lit(b))), path)
+    added = append_rows(landing, b, path)
     report("appended landing batch", batch_id=b, rows_added=added.count())
     return added
 
@@ -161,32 +164,48 @@ def write_bar_table(spark: SparkSession, data_dir: str, out_path: str) -> None:
 
 
 def backfill_bar_table(landing: DataFrame, out_path: str) -> DataFrame:
-    """Write the bar table of all landing batches at once; returns rows added per batch."""
-    table = B.bars_from_batches(landing)
-    write_table(table, out_path)
+    """Write the bar table of all landing batches at once; returns rows added per batch.
+
+    A rerun on an existing table appends the keys that it lacks. The rows added per
+    batch are stored in ``<out_path>_batches``.
+    """
     spark = landing.sparkSession
-    return B.rows_added_per_batch(spark.read.parquet(out_path))
+    table = B.bars_from_batches(landing)
+    if table_exists(spark, out_path):
+        stored = spark.read.schema(table.schema).parquet(out_path).select("symbol", "date")
+        added = materialize(spark, table.join(stored, ["symbol", "date"], "left_anti")
+                            .select(*BAR_COLUMNS), "new_bars")
+        write_table(added, out_path, mode="append")
+    else:
+        added = materialize(spark, table, "bars", out_path)
+    counts = materialize(spark, B.rows_added_per_batch(added), "batches")
+    write_table(counts, f"{out_path}_batches", mode="append")
+    return counts
 
 
-def append_batch(landing: DataFrame, batch_id: int, table_path: str) -> int:
-    """Append one landing batch's unseen keys to the bar table; returns rows added.
+def append_rows(landing: DataFrame, batch_id: int, table_path: str) -> DataFrame:
+    """Append one landing batch's unseen keys to the bar table; returns the rows added.
 
-    The new rows are materialised (checkpointed into the shared work folder)
-    before the append, so the job never reads files it is writing. Applying a
-    batch twice adds nothing the second time.
+    The new rows are stored in the shared work folder before the append, so the job
+    never reads files it is writing. Of the stored table only the batch's range of
+    dates is read. Applying a batch twice adds nothing the second time.
     """
     spark = landing.sparkSession
-    batch = landing.where(F.col("batch_id") == F.lit(batch_id))
+    new = materialize(spark, B.reduce_batch(landing.where(F.col("batch_id") == F.lit(batch_id)))
+                      .select(*BAR_COLUMNS), "batch")
     if table_exists(spark, table_path):
-        stored = spark.read.parquet(table_path)
-        new = B.new_bars_of_batch(batch, stored).select(*BAR_COLUMNS)
-    else:
-        new = B.reduce_batch(batch).select(*BAR_COLUMNS)
-    new = new.checkpoint(eager=True)
-    added = new.count()
-    if added:
-        write_table(new, table_path, mode="append")
-    return added
+        first, last = new.agg(F.min("date"), F.max("date")).first()
+        stored = spark.read.schema(new.schema).parquet(table_path).where(
+            F.col("date").between(F.lit(first), F.lit(last)))
+        new = materialize(spark, new.join(stored.select("symbol", "date"), ["symbol", "date"],
+                                          "left_anti").select(*BAR_COLUMNS), "new_bars")
+    write_table(new, table_path, mode="append")
+    return new
+
+
+def append_batch(landing: DataFrame, batch_id: int, table_path: str) -> int:
+    """Append one landing batch's unseen keys to the bar table; returns how many."""
+    return append_rows(landing, batch_id, table_path).count()
 
 
 def ingest_batches(landing: DataFrame, table_path: str,

@@ -7,7 +7,7 @@ the forest job by MLlib regression forests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import explain as E
@@ -16,7 +16,7 @@ from ..operators import models as M
 from ..operators.bars import filter_universe, universe_symbols
 from ..operators.indicators import add_indicators
 from ..operators.metrics import regression_metrics
-from ..operators.samples import make_sequences
+from ..operators.samples import complete_rows, make_sequences
 from ..schema import DEFAULT_CUTOFF, MODEL_FEATURES, OHLCV
 from ..session import materialize, scratch_path
 from ..sources.files import write_table
@@ -81,29 +81,42 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = scratch_path(spark, "forecasters")
-    return load_models(spark, train_forecasters(spark, data_dir, root))
+def _saved_models(spark: SparkSession, data_dir: str, models_path: str | None) -> DataFrame:
+    """The models stored at the given path; without one, models are trained and stored first."""
+    return load_models(spark, models_path or train_forecasters(
+        spark, data_dir, scratch_path(spark, "forecasters")))
 
 
 def score_saved(spark: SparkSession, data_dir: str, models: DataFrame,
                 cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Every test sample of the modelled symbols scored by its saved model."""
-    samples = make_sequences(top_panel(spark, data_dir), MODEL_FEATURES, "close", 60, 1)
+    """Every test sample of the modelled symbols scored by its saved model.
+
+    Samples are cut only from the test rows and the 60 complete rows before them."""
+    ahead = Window.partitionBy("symbol").orderBy("date").rowsBetween(0, 60)
+    rows = (complete_rows(top_panel(spark, data_dir), MODEL_FEATURES)
+            .withColumn("_last", F.max("date").over(ahead))
+            .where(F.col("_last") >= F.to_date(F.lit(cutoff))).drop("_last"))
+    samples = make_sequences(rows, MODEL_FEATURES, "close", 60, 1)
     test = samples.where(F.col("label_date") >= F.to_date(F.lit(cutoff)))
     return M.score_linear(test, models)
 
 
-def score_test_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions and truths in price units from the saved per-symbol models."""
-    return score_saved(spark, data_dir, _saved_models(spark, data_dir))
+def score_test_samples(spark: SparkSession, data_dir: str,
+                       models_path: str | None = None) -> DataFrame:
+    """Predictions and truths in price units from the saved per-symbol models.
+
+    ``models_path`` is a table that :func:`train_forecasters` stored; nothing is
+    trained then.
+    """
+    return score_saved(spark, data_dir, _saved_models(spark, data_dir, models_path))
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str,
-                          out_path: str | None = None) -> DataFrame:
-    """Errors per symbol of the saved models on their test samples, without training;
-    writes the metrics table."""
-    scored = score_test_samples(spark, data_dir)
+                          out_path: str | None = None,
+                          models_path: str | None = None) -> DataFrame:
+    """Errors per symbol of the saved models (see :func:`score_test_samples`) on their test
+    samples; writes the metrics table."""
+    scored = score_test_samples(spark, data_dir, models_path)
     return materialize(spark, regression_metrics(scored, ["symbol"]), "saved_model_metrics",
                        out_path)
 
@@ -184,9 +197,6 @@ def hyperparameter_sweep(spark: SparkSession, data_dir: str,
 def last_value_backtest(spark: SparkSession, data_dir: str,
                         cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Naive baseline: the next close predicted as the last input close."""
-    from pyspark.sql import Window
-
-    from ..operators.samples import complete_rows
     from .common import panel
     rows = complete_rows(panel(spark, data_dir), MODEL_FEATURES).select("symbol", "date", "close")
     w = Window.partitionBy("symbol").orderBy("date")
@@ -226,12 +236,15 @@ def _forest_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return RF.forest_samples(_ohlcv_rows(spark, data_dir), OHLCV, 60, 0.8)
 
 
-def _forest_status(samples: DataFrame, pred: DataFrame | None, status: DataFrame) -> DataFrame:
+def _forest_status(symbols: DataFrame, samples: DataFrame, pred: DataFrame | None,
+                   status: DataFrame) -> DataFrame:
+    """One row per symbol, also for those whose series is too short for a sample."""
     counts = samples.groupBy("symbol").agg(
         F.count(F.when(F.col("split") == "train", 1)).cast("long").alias("n_train"),
         F.count(F.when(F.col("split") == "test", 1)).cast("long").alias("n_test"))
-    out = counts.join(status, "symbol", "left").withColumn(
-        "status", F.coalesce("status", F.lit("skipped")))
+    out = (symbols.join(counts, "symbol", "left").fillna(0, ["n_train", "n_test"])
+           .join(status, "symbol", "left")
+           .withColumn("status", F.coalesce("status", F.lit("skipped"))))
     if pred is not None:
         metrics = regression_metrics(pred, ["symbol"]).drop("n_test")
         out = out.join(metrics, "symbol", "left")
@@ -241,6 +254,10 @@ def _forest_status(samples: DataFrame, pred: DataFrame | None, status: DataFrame
     return out.select("symbol", "status", "n_train", "n_test", "mse", "rmse", "mae", "r2")
 
 
+def _top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    return top_bars(spark, data_dir).select("symbol").distinct()
+
+
 def _save_scalers(samples: DataFrame, path: str) -> None:
     write_table(samples.select("symbol", "close_min", "close_max").distinct(), path)
 
@@ -258,7 +275,7 @@ def forest_forecast_per_symbol(spark: SparkSession, data_dir: str,
     pred, imps, status = RF.fit_per_key(samples, sorted(keys), model_dir=f"{root}/models")
     _save_scalers(samples, f"{root}/scalers")
     write_table(RF.importance_names(imps, OHLCV, 60), f"{root}/importances")
-    return materialize(spark, _forest_status(samples, pred, status), "metrics",
+    return materialize(spark, _forest_status(_top_symbols(spark, data_dir), samples, pred, status), "metrics",
                        f"{root}/metrics")
 
 
@@ -283,7 +300,7 @@ def pooled_forest_forecast(spark: SparkSession, data_dir: str,
     pred = RF.fit_pooled(samples, model_dir=f"{root}/model")
     keys = samples.where(F.col("split") == "test").select("symbol").distinct().withColumn(
         "status", F.lit("ok"))
-    return _forest_status(samples, pred, keys)
+    return _forest_status(_top_symbols(spark, data_dir), samples, pred, keys)
 
 
 

@@ -118,6 +118,27 @@ def test_append_new_bars_is_the_difference(spark, small_dir):
     assert after.count() == before.count() + added.count()
 
 
+def test_append_new_bars_adds_to_the_stored_table(spark, small_dir, tmp_path):
+    table = str(tmp_path / "bars")
+    added = G.append_new_bars(spark, small_dir, table_path=table).count()
+    whole = B.bars_from_batches(read_landing(spark, small_dir))
+    stored = spark.read.parquet(table)
+    assert added > 0 and stored.exceptAll(whole).count() == 0 == whole.exceptAll(stored).count()
+    assert G.append_new_bars(spark, small_dir, table_path=table).count() == 0
+
+
+def test_backfill_can_be_rerun_and_counts_each_batch(spark, tmp_path):
+    land, table = small_landing(spark), str(tmp_path / "bars")
+    earlier = G.backfill_bar_table(land.where("batch_id < 5"), table)
+    later = G.backfill_bar_table(land, table)
+    assert G.backfill_bar_table(land, table).count() == 0
+    stored, whole = spark.read.parquet(table), B.bars_from_batches(land)
+    assert stored.exceptAll(whole).count() == 0 == whole.exceptAll(stored).count()
+    counts = dict(spark.read.parquet(f"{table}_batches").collect())
+    assert counts == dict(earlier.union(later).collect()) == dict(
+        B.rows_added_per_batch(whole).collect())
+
+
 def test_plan_incremental_ranges(spark):
     bars = spark.createDataFrame([("A", dt.date(2025, 12, 30)), ("B", dt.date(2025, 12, 31)),
                                   ("C", dt.date(2025, 1, 2))], "symbol string, date date")

@@ -179,3 +179,50 @@ def test_forest_per_key_without_test_samples_skips_every_key(spark):
     assert dict(status.collect()) == {"AAA": "skipped", "BBB": "skipped"}
     assert pred.count() == 0 and imps.count() == 0
     assert pred.columns == ["symbol", "label_date", "y_true", "y_pred"]
+
+
+def test_every_series_is_reported_and_nothing_is_nan(spark):
+    """Made-up series: one without a complete row, one too short, one listed after the cutoff."""
+    empty = series(spark, "EMPTY", 20, 3).withColumn("f1", F.lit(None).cast("double"))
+    late = series(spark, "LATE", 50, 4, start=dt.date(2021, 3, 1))
+    rows = (series(spark, "OK", 150, 3).unionByName(late).unionByName(empty)
+            .unionByName(series(spark, "SHORT", 3, 5)))
+    result = M.ridge_pass(M.model_input(rows, CFG), CFG, [20]).persist()
+    models = M.models_of(result).toPandas()
+    assert set(models["symbol"]) == {"OK", "LATE", "EMPTY", "SHORT"}
+    assert set(models.loc[models["symbol"].isin(["EMPTY", "SHORT"]), "status"]) == {"error"}
+    got = {r["symbol"]: r for r in regression_metrics(
+        M.predictions_of(result), ["symbol"], extra={"n_folds": F.count_distinct("fold")}).collect()}
+    assert set(got) == {"OK", "LATE"}
+    assert (got["LATE"]["n_test"], got["LATE"]["n_folds"]) == (47, 3)
+    assert all(got["LATE"][c] is None for c in ("mse", "rmse", "mae", "r2"))
+    assert got["OK"]["mse"] > 0
+    assert result.where("isnan(y_pred) OR isnan(close_min)").count() == 0
+    result.unpersist()
+
+
+def test_scoring_loads_models_and_never_fits(spark, small_dir, tmp_path, monkeypatch):
+    from barloom.plans import modelling
+    path = modelling.train_forecasters(spark, small_dir, str(tmp_path / "fit"))
+    fitted = M.predictions_of(M.ridge_pass(
+        M.model_input(modelling.top_panel(spark, small_dir), modelling.RIDGE_PANEL),
+        modelling.RIDGE_PANEL)).where("y_pred IS NOT NULL").toPandas()
+
+    def no_fit(*args):
+        raise AssertionError("a model was fitted")
+
+    monkeypatch.setattr(M, "ridge_pass", no_fit)
+    scored = modelling.score_test_samples(spark, small_dir, path).toPandas()
+    both = scored.merge(fitted, on=["symbol", "label_date"])
+    assert len(both) == len(scored) == len(fitted)
+    assert np.allclose(both["y_pred_x"], both["y_pred_y"], rtol=1e-6)
+
+
+def test_forests_report_series_without_samples(spark):
+    from barloom.plans import modelling
+    symbols = spark.createDataFrame([("A",), ("SHORT",)], "symbol string")
+    samples = spark.createDataFrame([("A", "train"), ("A", "test")], "symbol string, split string")
+    status = spark.createDataFrame([("A", "ok")], "symbol string, status string")
+    got = {r["symbol"]: r for r in modelling._forest_status(symbols, samples, None, status).collect()}
+    assert got["A"]["status"] == "ok" and got["A"]["n_test"] == 1
+    assert got["SHORT"]["status"] == "skipped" and got["SHORT"]["n_train"] == 0
