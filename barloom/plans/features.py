@@ -14,7 +14,7 @@ from ..operators import features as FT
 from ..operators.indicators import forward_fill, with_diff
 from ..schema import DEFAULT_CUTOFF, PANEL_NUMERIC, PCA_PRICE_COLUMNS
 from ..session import materialize, scratch_path
-from .common import PANEL_SQL, PANEL_WITHOUT_RECURRENCES_SQL, correlation_sql, panel
+from .common import PANEL_SQL, PANEL_WITHOUT_RECURRENCES_SQL, bars, correlation_sql, panel
 
 
 def _train(df: DataFrame, cutoff: str) -> DataFrame:
@@ -47,7 +47,7 @@ def minmax_scale_global(spark: SparkSession, data_dir: str,
 def minmax_by_symbol(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF,
                      scaler_path: str | None = None) -> DataFrame:
     """Each symbol's close scaled with its own training-period min and max."""
-    p = materialize(spark, panel(spark, data_dir).select("symbol", "date", "close"), "closes")
+    p = materialize(spark, bars(spark, data_dir).select("symbol", "date", "close"), "closes")
     scalers = FT.fit_minmax_by_key(_train(p, cutoff), "close")
     path = scaler_path or scratch_path(spark, "close_scalers")
     scalers.write.mode("errorifexists").parquet(path)
@@ -57,7 +57,7 @@ def minmax_by_symbol(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_C
 
 def one_hot_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 0/1 column per distinct symbol, sorted, none dropped, keeping the symbol."""
-    p = panel(spark, data_dir).select("symbol", "date")
+    p = bars(spark, data_dir).select("symbol", "date")
     return FT.OneHot.fit(p, "symbol").transform(p)
 
 

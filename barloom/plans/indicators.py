@@ -236,7 +236,7 @@ def build_indicator_panel(spark: SparkSession, data_dir: str,
 
 def next_close_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel row with the next row's close; rows without one are dropped."""
-    p = panel(spark, data_dir).select("symbol", "date", "close")
+    p = bars(spark, data_dir).select("symbol", "date", "close")
     return I.next_value(p, "close", "next_close")
 
 

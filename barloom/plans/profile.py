@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import profile as P
+from ..operators.indicators import (with_bollinger, with_daily_return, with_return_volatility,
+                                    with_rolling_std, with_rsi)
 from ..schema import PANEL_COLUMNS, PANEL_NUMERIC
 from ..session import materialize, scratch_path
 from ..sources.files import write_table
-from .common import PANEL_SQL, PANEL_WITHOUT_RECURRENCES_SQL, correlation_sql, panel
+from .common import PANEL_SQL, PANEL_WITHOUT_RECURRENCES_SQL, bars, correlation_sql, panel
 
 _PANEL = f"WITH p AS ({PANEL_WITHOUT_RECURRENCES_SQL})\n"
 
@@ -31,7 +33,7 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_close_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: non-NULL closes, their mean, sample std, min and max."""
-    return P.group_stats(panel(spark, data_dir), "close", "symbol", "close")
+    return P.group_stats(bars(spark, data_dir), "close", "symbol", "close")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +58,15 @@ def top_correlations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 def return_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
     """Daily returns over all symbols in 100 equal-width bins."""
     return P.histogram(materialize(
-        spark, panel(spark, data_dir).select("daily_return"), "returns"), "daily_return", bins)
+        spark, with_daily_return(bars(spark, data_dir).select("symbol", "date", "close"))
+        .select("daily_return"), "returns"), "daily_return", bins)
 
 
 def rsi_histogram_by_symbol(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     """RSI per symbol in 20 equal-width bins over the symbol's own range."""
     return P.histogram(materialize(
-        spark, panel(spark, data_dir).select("symbol", "rsi_14"), "rsi"), "rsi_14",
-                       bins, ["symbol"])
+        spark, with_rsi(bars(spark, data_dir).select("symbol", "date", "close"))
+        .select("symbol", "rsi_14"), "rsi"), "rsi_14", bins, ["symbol"])
 
 
 def indicator_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +78,6 @@ def indicator_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 20-row price volatility per symbol, ranked from the calmest."""
-    from ..operators.indicators import with_rolling_std
-    from .common import bars
     vol = with_rolling_std(bars(spark, data_dir).select("symbol", "date", "close"))
     return P.mean_ranking(vol, "volatility_20", "symbol", "mean_volatility")
 
@@ -95,7 +96,6 @@ def eda_profile_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     root = out_dir or scratch_path(spark, "eda_profile")
     p = panel(spark, data_dir).persist()
-    from ..operators.indicators import with_bollinger, with_return_volatility
     pairs = P.correlation_pairs(p, PANEL_NUMERIC).persist()
     bands = with_bollinger(p.select("symbol", "date", "close"), "close", 20, 1.0, prefix="band")
     parts = {

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from barloom.operators import quality as Q
-from barloom.plans import common, profile, samples
+from barloom.plans import common, indicators, profile, samples
 from barloom.sources.tables import read_landing
 
 BAD = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -48,3 +48,10 @@ def test_columns_are_pruned_at_the_scan(spark, small_dir):
     from barloom.plans import runs
     plan = _plan(runs.training_history(spark, small_dir))
     assert "ReadSchema: struct<run_id:bigint,epoch:int,loss:double>" in plan
+
+
+@pytest.mark.parametrize("query", [profile.symbol_close_stats, profile.correlation_matrix,
+                                   indicators.next_close_label])
+def test_recurrences_run_only_where_they_are_read(spark, small_dir, query):
+    """Queries over closes skip the recurrence pass; correlations read stored moments."""
+    assert "FlatMapGroupsInArrow" not in _plan(query(spark, small_dir))
