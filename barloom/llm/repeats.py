@@ -10,6 +10,10 @@ A passage is any string of WINDOW bytes. Texts are dealt into parts of a few meg
    are sorted by bucket-pointer refinement: buckets of 8-byte grams are refined by the
    pointers of later offsets, 8, then 16, then 18 bytes on, each step reusing the pointers
    of the one before. Windows in one final bucket are equal; all but the earliest go.
+   Sorting takes some 50 bytes of memory per byte. Where a line follows other words in each of
+   many texts, all of these segments share a gram; what is beyond SORTED_BYTES is dealt out
+   window by window instead, by 128-bit hashes of the windows. A part sends each distinct
+   window once, so a window that all texts hold makes one entry per part.
 4. Each part applies the findings to its own texts.
 
 The texts are shuffled once; every step reads that shuffle.
@@ -17,6 +21,8 @@ The texts are shuffled once; every step reads that shuffle.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,13 +34,16 @@ from .textscan import blocks, byte_values, mix, powers, utf8
 WINDOW = 50
 GRAM = 16
 PART_BYTES = 8 << 20
+#: Bytes of segments that one task sorts at most.
+SORTED_BYTES = 16 << 20
 _LAST = np.iinfo(np.int64).max
 _VALUES = byte_values(False)
-_FOUND = "bucket int, part int, grams binary, contents binary, docs binary"
-_JUDGED = "part int, bucket int, n int, covered binary, disputed binary"
-_SENT = ("bucket int, part int, covered binary, which binary, docs binary, sizes binary, "
-         "data binary")
-_SPANS = "part int, covered binary, which binary, first binary, windows binary"
+_FOUND = "bucket int, part int, grams binary, contents binary, docs binary, ends binary"
+_JUDGED = "part int, bucket int, n int, covered binary, disputed binary, dealt binary"
+_SENT = ("bucket int, part int, covered binary, dealt binary, which binary, docs binary, "
+         "sizes binary, data binary, hashes binary")
+_SPANS = ("part int, bucket int, covered binary, dealt binary, which binary, first binary, "
+          "windows binary, held binary")
 
 
 def _words_at(data: np.ndarray, n: int, first: int) -> np.ndarray:
@@ -77,6 +86,53 @@ def segment_block(data: np.ndarray, offsets: np.ndarray):
     return text, begin - offsets[text], end - begin, mix(low[begin]), content
 
 
+def window_hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Two independent 64-bit hashes of the window that begins at each place, as two rows."""
+    words = _words_at(data, len(data) - 7, 0)
+    out = np.zeros((2, len(at)), np.uint64)
+    out[1] = 0x9E3779B97F4A7C15
+    for step in (*range(0, WINDOW - 8, 8), WINDOW - 8):
+        word = words[at + step]
+        for row in out:
+            row[:] = mix(row ^ word)
+    return out
+
+
+def equals(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each row's key among the sorted distinct keys, and each key's first row."""
+    order = np.lexsort(keys[::-1])
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for key in keys:
+        ordered = key[order]
+        new[1:] |= ordered[1:] != ordered[:-1]
+    code = np.empty(len(order), np.int64)
+    code[order] = np.cumsum(new) - 1
+    return code, order[new]
+
+
+def held_earlier(code: np.ndarray, n: int, doc: np.ndarray) -> np.ndarray:
+    """Rows whose key, one of n, a document with a smaller doc_id has as well."""
+    earliest = np.full(n, _LAST)
+    np.minimum.at(earliest, code, doc)
+    return doc > earliest[code]
+
+
+class Dealt(NamedTuple):
+    """Windows of a part that are compared one by one."""
+
+    #: of each window: its content, its place there, its doc_id, its number among the distinct ones
+    which: np.ndarray
+    place: np.ndarray
+    doc: np.ndarray
+    code: np.ndarray
+    #: of each distinct window: its hashes and smallest doc_id
+    hashes: np.ndarray
+    earliest: np.ndarray
+    #: where each bucket of distinct windows begins
+    at: np.ndarray
+
+
 class Part:
     """The distinct rows of a part in order of doc_id, their segments and distinct contents."""
 
@@ -116,6 +172,22 @@ class Part:
         return (np.argsort(bucket, kind="stable"),
                 np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=n))]))
 
+    def dealt(self, contents: np.ndarray, n: int) -> Dealt:
+        """All windows of the given contents, in rising order, and their distinct ones."""
+        segment = self.first[contents]
+        size = self.windows[segment]
+        which = np.repeat(np.arange(len(contents)), size)
+        place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        at = (self.offsets[self.text[segment]] + self.begin[segment])[which] + place
+        hashes = window_hashes(self.data, at)
+        code, first = equals(*hashes)
+        doc = self.docs[self.text[segment]][which]
+        hashes = hashes[:, first]
+        # hashes are sorted, and so are buckets that are ranges of them
+        bucket = ((hashes[0] >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
+        return Dealt(contents[which], place, doc, code, hashes, doc[first],
+                     np.searchsorted(bucket, np.arange(n + 1, dtype=np.uint64)))
+
 
 def _packed(x: np.ndarray) -> bytes:
     """Rising integers as compressed differences."""
@@ -148,33 +220,40 @@ def _find(n: int):
         for b in np.flatnonzero(np.diff(at)):
             own = order[at[b]:at[b + 1]]
             rows.append((b, number, gram[own].tobytes(), part.content[own].tobytes(),
-                         _packed(docs[own])))
+                         _packed(docs[own]), _packed(np.cumsum(part.windows[part.first[own]]))))
         return _rows(_FOUND, rows)
     return run
 
 
-def _judge(table: pa.Table) -> pa.Table:
-    """Which segments an earlier document holds in whole, and which share their gram."""
-    grams = [np.frombuffer(x, np.uint32) for x in table["grams"].to_pylist()]
-    sizes = [len(x) for x in grams]
-    gram = np.concatenate(grams)
-    content = np.concatenate([np.frombuffer(x, np.uint64) for x in table["contents"].to_pylist()])
-    doc = np.concatenate([_unpacked(x, n) for x, n in zip(table["docs"].to_pylist(), sizes)])
-    order = np.argsort(content, kind="stable")
-    new = np.ones(len(order), bool)
-    new[1:] = content[order[1:]] != content[order[:-1]]
-    earliest = np.minimum.reduceat(doc[order], np.flatnonzero(new))[np.cumsum(new) - 1]
-    covered = np.empty(len(order), bool)
-    covered[order] = doc[order] > earliest
-    one_each = order[new]
-    values, contents = np.unique(gram[one_each], return_counts=True)
-    shared = np.isin(gram, values[contents > 1]) & ~covered
-    rows, at = [], 0
-    for part, bucket, n in zip(table["part"].to_pylist(), table["bucket"].to_pylist(), sizes):
-        rows.append((part, bucket, n, np.packbits(covered[at:at + n]).tobytes(),
-                     np.packbits(shared[at:at + n]).tobytes()))
-        at += n
-    return _rows(_JUDGED, rows)
+def _judge(limit: int):
+    """Which segments an earlier document holds in whole, which share their gram, and which of
+    these go window by window: those of the largest grams, so that ``limit`` bytes stay at most."""
+    def run(table: pa.Table) -> pa.Table:
+        grams = [np.frombuffer(x, np.uint32) for x in table["grams"].to_pylist()]
+        sizes = [len(x) for x in grams]
+        values, gram = np.unique(np.concatenate(grams), return_inverse=True)
+        content = np.concatenate([np.frombuffer(x, np.uint64)
+                                  for x in table["contents"].to_pylist()])
+        doc = np.concatenate([_unpacked(x, n) for x, n in zip(table["docs"].to_pylist(), sizes)])
+        code, one_each = equals(content)
+        covered = held_earlier(code, len(one_each), doc)
+        contents = np.bincount(gram[one_each], minlength=len(values))
+        shared = (contents > 1)[gram] & ~covered
+        size = np.concatenate([np.diff(_unpacked(x, n), prepend=0)
+                               for x, n in zip(table["ends"].to_pylist(), sizes)]) + WINDOW - 1
+        size = np.bincount(gram[shared], size[shared], len(values))
+        order = np.argsort(size, kind="stable")
+        large = np.empty(len(values), bool)
+        large[order] = np.cumsum(size[order]) > limit
+        dealt = shared & large[gram]
+        shared &= ~dealt
+        rows, at = [], 0
+        for part, bucket, n in zip(table["part"].to_pylist(), table["bucket"].to_pylist(), sizes):
+            rows.append((part, bucket, n, *(np.packbits(x[at:at + n]).tobytes()
+                                            for x in (covered, shared, dealt))))
+            at += n
+        return _rows(_JUDGED, rows)
+    return run
 
 
 def _bits(x: bytes, n: int) -> np.ndarray:
@@ -182,26 +261,35 @@ def _bits(x: bytes, n: int) -> np.ndarray:
 
 
 def _send(n: int):
-    """The bytes of a part's disputed segments, by bucket, and a row of what is covered."""
+    """A part's disputed segments by bucket, as bytes or as hashes of their windows, and a row
+    of what is covered and what was dealt out by window."""
     def run(texts: pa.Table, judged: pa.Table) -> pa.Table:
         if not texts.num_rows or not judged.num_rows:
             return _rows(_SENT, [])
         part, number = Part(texts), texts["part"][0].as_py()
         order, at = part.buckets(n)
-        covered, rows = np.zeros(len(part.first), bool), []
+        covered, dealt, rows = np.zeros(len(part.first), bool), np.zeros(len(part.first), bool), []
         for x in judged.to_pylist():
             own = order[at[x["bucket"]]:at[x["bucket"] + 1]]
             covered[own] = _bits(x["covered"], x["n"])
+            dealt[own] = _bits(x["dealt"], x["n"])
             own = own[_bits(x["disputed"], x["n"])]
             if len(own):
                 segment = part.first[own]
                 begin = part.offsets[part.text[segment]] + part.begin[segment]
                 size = part.windows[segment] + WINDOW - 1
                 where = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
-                rows.append((x["bucket"], number, None, own.astype(np.int32).tobytes(),
+                rows.append((x["bucket"], number, None, None, own.astype(np.int32).tobytes(),
                              _packed(part.docs[part.text[segment]]), size.astype(np.int32).tobytes(),
-                             part.data[where].tobytes()))
-        rows.append((number, number, np.packbits(covered).tobytes(), None, None, None, None))
+                             part.data[where].tobytes(), None))
+        if dealt.any():
+            windows = part.dealt(np.flatnonzero(dealt), n)
+            for b in np.flatnonzero(np.diff(windows.at)):
+                own = slice(*windows.at[b:b + 2])
+                rows.append((b, number, None, None, None, _packed(windows.earliest[own]), None,
+                             None, windows.hashes[:, own].tobytes()))
+        rows.append((number, number, np.packbits(covered).tobytes(), np.packbits(dealt).tobytes(),
+                     None, None, None, None, None))
         return _rows(_SENT, rows)
     return run
 
@@ -246,11 +334,27 @@ def equal_windows(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.n
     return where, pointer[where]
 
 
+def _compare_windows(sent: pa.Table) -> list[tuple]:
+    """Which of each part's distinct windows a document with a smaller doc_id holds as well."""
+    hashes = [np.frombuffer(x, np.uint64).reshape(2, -1) for x in sent["hashes"].to_pylist()]
+    doc = np.concatenate([_unpacked(x, h.shape[1])
+                          for x, h in zip(sent["docs"].to_pylist(), hashes)])
+    code, first = equals(*np.concatenate(hashes, axis=1))
+    held = held_earlier(code, len(first), doc)
+    at = np.cumsum([h.shape[1] for h in hashes])[:-1]
+    return [(part, bucket, None, None, None, None, None, np.packbits(x).tobytes())
+            for part, bucket, x in zip(sent["part"].to_pylist(), sent["bucket"].to_pylist(),
+                                       np.split(held, at))]
+
+
 def _sort_suffixes(table: pa.Table) -> pa.Table:
     """Windows of a bucket's segments that a document with a smaller doc_id holds as well."""
-    rows = [(x["part"], x["covered"], None, None, None)
+    rows = [(x["part"], None, x["covered"], x["dealt"], None, None, None, None)
             for x in table.filter(pa.compute.is_valid(table["covered"])).to_pylist()]
-    sent = table.filter(pa.compute.is_null(table["covered"]))
+    hashed = table.filter(pa.compute.is_valid(table["hashes"]))
+    if hashed.num_rows:
+        rows += _compare_windows(hashed)
+    sent = table.filter(pa.compute.is_valid(table["data"]))
     if sent.num_rows:
         which = [np.frombuffer(x, np.int32) for x in sent["which"].to_pylist()]
         sizes = np.concatenate([np.frombuffer(x, np.int32)
@@ -281,58 +385,70 @@ def _sort_suffixes(table: pa.Table) -> pa.Table:
             low, high = np.searchsorted(of, at[i:i + 2])
             if low < high:
                 own = slice(low, high)
-                rows.append((part, None, which[of[own]].tobytes(),
+                rows.append((part, None, None, None, which[of[own]].tobytes(),
                              (first[own] - starts[of[own]]).astype(np.int32).tobytes(),
-                             (last[own] - first[own] + 1).astype(np.int32).tobytes()))
+                             (last[own] - first[own] + 1).astype(np.int32).tobytes(), None))
     return _rows(_SPANS, rows)
 
 
-def _cut(texts: pa.Table, found: pa.Table) -> pa.Table:
+def _cut(buckets: int):
     """The part's rows with the bytes that remain."""
-    part = Part(texts)
-    covered = np.zeros(len(part.first), bool)
-    which, first, windows = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
-    for x in found.to_pylist():
-        if x["covered"] is not None:
-            covered = _bits(x["covered"], len(covered))
-        else:
-            for held, name in ((which, "which"), (first, "first"), (windows, "windows")):
-                held.append(np.frombuffer(x[name], np.int32))
-    which, first, windows = map(np.concatenate, (which, first, windows))
-    doc = part.docs[part.text]
-    whole = covered[part.content_of] | (doc > doc[part.first][part.content_of])
-    change = np.zeros(len(part.data) + 1, np.int32)
-
-    def mark(begin: np.ndarray, windows: np.ndarray) -> None:
-        np.add.at(change, begin, 1)
-        np.add.at(change, begin + windows + WINDOW - 1, -1)
-
-    at = part.offsets[part.text] + part.begin
-    mark(at[whole], part.windows[whole])
-    # findings hold for every segment with that content whose document is the earliest
-    order = np.argsort(which, kind="stable")
-    which, first, windows = which[order], first[order], windows[order]
-    rest = np.flatnonzero(~whole)
-    low, high = (np.searchsorted(which, part.content_of[rest], side) for side in ("left", "right"))
-    n = high - low
-    finding = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
-    mark(np.repeat(at[rest], n) + first[finding], windows[finding])
-
-    gone = np.cumsum(change[:-1]) > 0
-    kept, removed, spans = [], [], []
-    for i, j in zip(part.offsets[:-1], part.offsets[1:]):
-        own = gone[i:j]
-        n = int(np.count_nonzero(own))
-        kept.append((part.data[i:j][~own] if n else part.data[i:j]).tobytes())
-        removed.append(n)
-        spans.append(int(own[0]) + int(np.count_nonzero(own[1:] & ~own[:-1])) if n else 0)
-    rows = pa.array(part.text_of)
-    out = {"doc_id": texts["doc_id"], "other": texts["other"],
-           "n_bytes": pa.array(np.diff(part.offsets)).take(rows),
-           "n_removed": pa.array(removed, pa.int64()).take(rows),
-           "n_spans": pa.array(spans, pa.int64()).take(rows),
-           "kept": pa.array(kept, pa.binary()).take(rows)}
-    return pa.table(out)
+    def run(texts: pa.Table, found: pa.Table) -> pa.Table:
+        part = Part(texts)
+        covered, dealt, held = np.zeros(len(part.first), bool), np.zeros(len(part.first), bool), {}
+        which, first, windows = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+        for x in found.to_pylist():
+            if x["covered"] is not None:
+                covered, dealt = (_bits(x[name], len(covered)) for name in ("covered", "dealt"))
+            elif x["held"] is not None:
+                held[x["bucket"]] = x["held"]
+            else:
+                for out, name in ((which, "which"), (first, "first"), (windows, "windows")):
+                    out.append(np.frombuffer(x[name], np.int32))
+        if dealt.any():
+            own = part.dealt(np.flatnonzero(dealt), buckets)
+            earlier = np.concatenate([_bits(held[b], size)
+                                      for b, size in enumerate(np.diff(own.at)) if size])
+            gone = earlier[own.code] | (own.doc > own.earliest[own.code])
+            which.append(own.which[gone].astype(np.int32))
+            first.append(own.place[gone].astype(np.int32))
+            windows.append(np.ones(np.count_nonzero(gone), np.int32))
+        which, first, windows = map(np.concatenate, (which, first, windows))
+        doc = part.docs[part.text]
+        whole = covered[part.content_of] | (doc > doc[part.first][part.content_of])
+        change = np.zeros(len(part.data) + 1, np.int32)
+
+        def mark(begin: np.ndarray, windows: np.ndarray) -> None:
+            np.add.at(change, begin, 1)
+            np.add.at(change, begin + windows + WINDOW - 1, -1)
+
+        at = part.offsets[part.text] + part.begin
+        mark(at[whole], part.windows[whole])
+        # findings hold for every segment with that content whose document is the earliest
+        order = np.argsort(which, kind="stable")
+        which, first, windows = which[order], first[order], windows[order]
+        rest = np.flatnonzero(~whole)
+        low, high = (np.searchsorted(which, part.content_of[rest], side) for side in ("left", "right"))
+        n = high - low
+        finding = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+        mark(np.repeat(at[rest], n) + first[finding], windows[finding])
+
+        gone = np.cumsum(change[:-1]) > 0
+        kept, removed, spans = [], [], []
+        for i, j in zip(part.offsets[:-1], part.offsets[1:]):
+            own = gone[i:j]
+            n = int(np.count_nonzero(own))
+            kept.append((part.data[i:j][~own] if n else part.data[i:j]).tobytes())
+            removed.append(n)
+            spans.append(int(own[0]) + int(np.count_nonzero(own[1:] & ~own[:-1])) if n else 0)
+        rows = pa.array(part.text_of)
+        out = {"doc_id": texts["doc_id"], "other": texts["other"],
+               "n_bytes": pa.array(np.diff(part.offsets)).take(rows),
+               "n_removed": pa.array(removed, pa.int64()).take(rows),
+               "n_spans": pa.array(spans, pa.int64()).take(rows),
+               "kept": pa.array(kept, pa.binary()).take(rows)}
+        return pa.table(out)
+    return run
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -354,10 +470,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = texts.withColumn("part", F.expr(f"cast(pmod(xxhash64(doc_id, row_key), {n}L) AS int)"))
     texts = texts.repartition(n, "part")
     found = texts.groupBy("part").applyInArrow(_find(n), _FOUND)
-    judged = found.groupBy("bucket").applyInArrow(_judge, _JUDGED)
+    judged = found.groupBy("bucket").applyInArrow(_judge(SORTED_BYTES), _JUDGED)
     sent = texts.groupBy("part").cogroup(judged.groupBy("part")).applyInArrow(_send(n), _SENT)
     spans = sent.groupBy("bucket").applyInArrow(_sort_suffixes, _SPANS)
     rows = T.StructType([texts.schema["doc_id"], texts.schema["other"]]
                         + [T.StructField(x, T.LongType()) for x in ("n_bytes", "n_removed", "n_spans")]
                         + [T.StructField("kept", T.BinaryType())])
-    return texts.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(_cut, rows)
+    return texts.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(_cut(n), rows)

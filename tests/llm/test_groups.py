@@ -1,5 +1,6 @@
 """Near duplicates and repeated passages against brute-force versions."""
 
+import random
 import re
 
 import pytest
@@ -72,9 +73,11 @@ def cut_by_hand(rows):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("part_bytes", [8 << 20, 2000])
-def test_repeated_passages(spark, monkeypatch, part_bytes):
+@pytest.mark.parametrize("part_bytes, sorted_bytes",
+                         [(8 << 20, 16 << 20), (2000, 16 << 20), (2000, 0), (8 << 20, 500)])
+def test_repeated_passages(spark, monkeypatch, part_bytes, sorted_bytes):
     monkeypatch.setattr(repeats, "PART_BYTES", part_bytes)
+    monkeypatch.setattr(repeats, "SORTED_BYTES", sorted_bytes)
     rows = corpus()
     got = repeats.remove_repeats(frame(spark, rows)).collect()
     want = cut_by_hand(rows)
@@ -84,5 +87,25 @@ def test_repeated_passages(spark, monkeypatch, part_bytes):
     assert {r.other["key"] for r in got} == {"x", None}
 
 
+def test_line_after_different_words(spark, monkeypatch):
+    """However many texts hold a line, no task sorts more bytes than it may."""
+    pick, limit = random.Random(2), 5000
+    line = " this line stands in each of the texts, and always after other words "
+    rows = [(i, f"{pick.random()} {pick.random()}{line}{pick.random()} {pick.random()}", "en", "s", 1, 1, "x")
+            for i in range(400)]
+    sort = repeats._sort_suffixes
+
+    def sort_few(table):
+        assert sum(len(x or b"") for x in table["data"].to_pylist()) <= limit
+        return sort(table)
+
+    monkeypatch.setattr(repeats, "PART_BYTES", 20_000)
+    monkeypatch.setattr(repeats, "SORTED_BYTES", limit, raising=False)
+    monkeypatch.setattr(repeats, "_sort_suffixes", sort_few)
+    got = repeats.remove_repeats(frame(spark, rows)).collect()
+    assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got),
+                  key=str) == cut_by_hand(rows)
+
+
 def test_repeated_passages_of_nothing(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
