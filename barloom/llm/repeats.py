@@ -391,7 +391,7 @@ def _sort_suffixes(table: pa.Table) -> pa.Table:
     return _rows(_SPANS, rows)
 
 
-def _cut(buckets: int):
+def _cut(buckets: int, whole_characters: bool):
     """The part's rows with the bytes that remain."""
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
         part = Part(texts)
@@ -434,6 +434,12 @@ def _cut(buckets: int):
         mark(np.repeat(at[rest], n) + first[finding], windows[finding])
 
         gone = np.cumsum(change[:-1]) > 0
+        if whole_characters and gone.any():
+            opens = (part.data & 0xC0) != 0x80
+            opens[part.offsets[:-1][np.diff(part.offsets) > 0]] = True
+            opens = np.flatnonzero(opens)
+            gone = np.repeat(np.logical_or.reduceat(gone, opens),
+                             np.diff(opens, append=len(gone)))
         kept, removed, spans = [], [], []
         for i, j in zip(part.offsets[:-1], part.offsets[1:]):
             own = gone[i:j]
@@ -451,7 +457,7 @@ def _cut(buckets: int):
     return run
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """Documents without the bytes of passages that a document with a smaller doc_id holds.
 
     A byte goes if a string of 50 bytes that covers it also occurs in the text of a smaller
@@ -459,7 +465,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     other (a struct of the remaining columns, and row_key), n_bytes, n_removed, n_spans
     (maximal runs removed) and kept (the remaining bytes). Null and short texts lose nothing.
     A null doc_id comes after all others; rows with equal doc_id, repeated ones too, don't
-    affect each other.
+    affect each other. With ``whole_characters``, a character of which a byte goes goes as a
+    whole, so that what remains of a valid text is valid.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, -(-size // PART_BYTES))
@@ -476,4 +483,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     rows = T.StructType([texts.schema["doc_id"], texts.schema["other"]]
                         + [T.StructField(x, T.LongType()) for x in ("n_bytes", "n_removed", "n_spans")]
                         + [T.StructField("kept", T.BinaryType())])
-    return texts.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(_cut(n), rows)
+    return texts.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(_cut(n, whole_characters), rows)

@@ -45,10 +45,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Texts without passages of 50 bytes or more that an earlier document holds.
 
-    Where a passage ends within a character, the rest of the character goes as well."""
-    found = repeats.remove_repeats(docs)
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    new = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.char_length(text).cast("long")}
+    Where a passage ends within a character, the rest of the character goes as well. All else
+    stays as it is, null texts too."""
+    found = repeats.remove_repeats(docs.withColumn("_null", F.col("text").isNull()),
+                                   whole_characters=True)
+    text = F.when(~F.col("other._null"), F.col("kept").cast("string"))
+    size = F.when(F.col("n_removed") > 0, F.char_length(text)).otherwise(F.col("other.n_chars"))
+    new = {"doc_id": F.col("doc_id"), "text": text, "n_chars": size.cast("long")}
     return found.select(*[new.get(c, F.col("other")[c]).alias(c) for c in docs.columns])
 
 

@@ -48,6 +48,15 @@ def test_mix(spark):
     assert mixing.mix(spark.createDataFrame([], "doc_id long, source string, size long")).count() == 0
 
 
+def test_texts_keep_their_characters(spark):
+    """Made-up texts with replacement characters, and a passage that begins and ends within one."""
+    passage = "x".join("abcdefghijklmnopqrstuvwxyz" * 3)
+    texts = {1: "caf\ufffd is spelt so", 2: f"\ufffd é{passage}é", 3: f"\ufffd ĩ{passage}ã end", 4: None}
+    docs = frame(spark, [(i, t, "en", "s", len(t or ""), 1, "x") for i, t in texts.items()])
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == texts | {3: "\ufffd  end"}
+
+
 def test_pipeline(spark, tmp_path):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
