@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ..session import materialize, scratch_path
 from ..sources.tables import table_path
-from . import (minhash, mixing, neighbors, repeats, sentencepieces, tokenfile, toxicity,
-               urlfilter)
+from . import (hardnegatives, innerproducts, minhash, mixing, neighbors, repeats, sentencepieces,
+               tokenfile, toxicity, urlfilter, vectorcodes)
+from .vectors import finite, floored
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,6 +82,37 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.nearest(vectors, vectors.where("vec_id % 20 = 0"))
 
 
+def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every 20th vector with the others, in steps of 1/64."""
+    vectors = (table(spark, data_dir, "embeddings").where(finite())
+               .select("vec_id", floored(64).alias("embedding")))
+    found = innerproducts.largest_products(vectors, vectors.where("vec_id % 20 = 0"))
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triples of every 50th vector: rows of another label nearly as close as its own.
+
+    A seventh of the rows get the next label first, as wrongly labelled rows to be found."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = (table(spark, data_dir, "embeddings").where(finite())
+               .select("vec_id", label.alias("label"), floored(256).alias("embedding")))
+    found = hardnegatives.mine(vectors, vectors.where("vec_id % 50 = 0"))
+    return found.withColumns({c: F.col(c).cast("long") for c in ("positive_score", "negative_score")})
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's code of 16 bytes, what it loses by it, and the loss over its label."""
+    rows = table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    coded, codebooks = vectorcodes.compress(rows)
+    coded = coded.select("other.*", "code", "error")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1))).encode()).hexdigest()
+    return (coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label")))
+            .select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                    F.lit(digest).alias("codebooks_sha256")))
+
+
 #: Hosts and path beginnings that the crawl blocks or allows.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
              ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
