@@ -20,16 +20,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .vectors import best, distinct_vectors, first_copies, matrix
+from .vectors import best, distinct_vectors, first_copies, matrix, spread
 
 #: Bytes of vectors in one tree, and anchors that one task searches it for.
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 BLOCK_ROWS = 2048
 #: By how much each level's radius is smaller, and the most vectors of a node without children.
 SHRINK = 1.3
-LEAF = 64
+LEAF = 256
 #: Nodes that an anchor visits at a time, the best ones first.
-AT_ONCE = 32
+AT_ONCE = 16
 _TREE = ("dim int, part int, ids binary, labels binary, vectors binary, first binary, last binary, "
          "children binary, centers binary, angles binary, length double")
 _FOUND = ("anchor_id long, anchor_key long, positive_id long, positive_score double, "
@@ -242,6 +242,7 @@ def mine(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives:
     trees = materialize(spark, trees, "cover-trees")
     anchors = materialize(spark, anchors, "anchors")
     blocks = -(-anchors.count() // BLOCK_ROWS) or 1
+    groups = blocks * (trees.count() or 1)
     planted = trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     key = ["dim", "part", "block"]
 
@@ -249,7 +250,7 @@ def mine(vectors: DataFrame, anchors: DataFrame, positives: int = 5, negatives:
         asked = (asked.join(F.broadcast(size), "dim")
                  .withColumn("block", F.expr(f"cast(pmod(xxhash64(id), {blocks}) AS int)"))
                  .withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).drop("parts"))
-        return (planted.groupBy(*key).cogroup(asked.groupBy(*key))
+        return (spread(planted, groups, *key).cogroup(spread(asked, groups, *key))
                 .applyInArrow(_searched(*how), _FOUND))
 
     anchor = ["anchor_id", "anchor_key"]

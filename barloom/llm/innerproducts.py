@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .vectors import best, dealt, distinct_vectors, first_copies, matrix
+from .vectors import best, dealt, distinct_vectors, first_copies, matrix, spread
 
 #: Bytes of vectors, and of queries, that one task compares at a time.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 #: Bytes of the longest vectors, which give each query its first scores to beat.
 HEAD_BYTES = 2 << 20
 #: Queries and vectors whose products are summed at a time.
@@ -53,11 +53,14 @@ def search_part(q: np.ndarray, q_id: np.ndarray, least: np.ndarray, x: np.ndarra
                 total += qr[i, a:b] @ xr[j, a:b].T
                 able = total + q_rest[b][i, None] * x_rest[b][j] >= floor[i, None]
                 rows, columns = able.any(axis=1), able.any(axis=0)
-                i, j, total = i[rows], j[columns], total[np.ix_(rows, columns)]
+                if rows.mean() * columns.mean() < 0.8:
+                    i, j, total = i[rows], j[columns], total[np.ix_(rows, columns)]
             total[own_id[i, None] == x_id[j]] = -np.inf
-            if len(j) > k:
+            able = total >= floor[i, None]
+            if able.sum() > 2 * k * len(i) and len(j) > k:
                 floor[i] = np.maximum(floor[i], np.partition(total, -k, axis=1)[:, -k] - 2 * slack[i])
-            at, to = np.nonzero((total >= floor[i, None]) & (total > -np.inf))
+                able = total >= floor[i, None]
+            at, to = np.nonzero(able & (total > -np.inf))
             at, to = i[at], j[to]
             exact = [(own[at[a:a + 50_000]] * x[to[a:a + 50_000]]).sum(axis=1)
                      for a in range(0, len(at), 50_000)]
@@ -165,7 +168,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Dat
         stored = own.select("part", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
                             "id", "row_key", F.lit(None).cast("double").alias("least"), "vector",
                             F.lit(False).alias("query"))
-        part = stored.union(sent).groupBy("part", "block").applyInArrow(
+        part = spread(stored.union(sent), parts * blocks, "part", "block").applyInArrow(
             _compared(axes, k), "query_id long, query_key long, vec_id long, score double")
         found = part if found is None else found.union(part)
     if found is None:

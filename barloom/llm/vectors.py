@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 
 def finite(vector: str = "embedding") -> Column:
@@ -37,6 +38,11 @@ def first_copies(rows: DataFrame, copies: int, *others: str) -> DataFrame:
             .where(F.col("copy") <= copies).drop("copy"))
 
 
+def spread(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
+    """The rows by group, with a task for each group or a few: their work is long, not large."""
+    return rows.repartition(min(groups, 10_000), *keys).groupBy(*keys)
+
+
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Vectors of one length as the rows of a matrix."""
     if isinstance(column, pa.ChunkedArray):
