@@ -10,10 +10,11 @@ A passage is any string of WINDOW bytes. Texts are dealt into parts of a few meg
    are sorted by bucket-pointer refinement: buckets of 8-byte grams are refined by the
    pointers of later offsets, 8, then 16, then 18 bytes on, each step reusing the pointers
    of the one before. Windows in one final bucket are equal; all but the earliest go.
-   Sorting takes some 50 bytes of memory per byte. Where a line follows other words in each of
-   many texts, all of these segments share a gram; what is beyond SORTED_BYTES is dealt out
-   window by window instead, by 128-bit hashes of the windows. A part sends each distinct
-   window once, so a window that all texts hold makes one entry per part.
+   Sorting takes some 60 bytes of memory per byte, so neighbouring grams are sorted together
+   only up to SORTED_BYTES. Where a line follows other words in each of many texts, all of these
+   segments share a gram; if they alone are larger than that, they are dealt out window by window
+   instead, by 128-bit hashes of the windows. A part sends each distinct window once, so a
+   window that all texts hold makes one entry per part.
 4. Each part applies the findings to its own texts.
 
 The texts are shuffled once; every step reads that shuffle.
@@ -34,13 +35,14 @@ from .textscan import blocks, byte_values, mix, powers, utf8
 WINDOW = 50
 GRAM = 16
 PART_BYTES = 8 << 20
-#: Bytes of segments that one task sorts at most.
-SORTED_BYTES = 16 << 20
+#: Bytes of segments that are sorted at a time; the last gram may take them to twice as many.
+SORTED_BYTES = 2 << 20
 _LAST = np.iinfo(np.int64).max
 _VALUES = byte_values(False)
 _FOUND = "bucket int, part int, grams binary, contents binary, docs binary, ends binary"
-_JUDGED = "part int, bucket int, n int, covered binary, disputed binary, dealt binary"
-_SENT = ("bucket int, part int, covered binary, dealt binary, which binary, docs binary, "
+_JUDGED = ("part int, bucket int, n int, covered binary, disputed binary, dealt binary, "
+           "edges binary")
+_SENT = ("bucket int, sort int, part int, covered binary, dealt binary, which binary, docs binary, "
          "sizes binary, data binary, hashes binary")
 _SPANS = ("part int, bucket int, covered binary, dealt binary, which binary, first binary, "
           "windows binary, held binary")
@@ -227,7 +229,9 @@ def _find(n: int):
 
 def _judge(limit: int):
     """Which segments an earlier document holds in whole, which share their gram, and which of
-    these go window by window: those of the largest grams, so that ``limit`` bytes stay at most."""
+    these go window by window: those whose gram has more than ``limit`` bytes of them.
+
+    ``edges`` are the grams at which the bucket's others are cut into sorts of about that size."""
     def run(table: pa.Table) -> pa.Table:
         grams = [np.frombuffer(x, np.uint32) for x in table["grams"].to_pylist()]
         sizes = [len(x) for x in grams]
@@ -242,15 +246,14 @@ def _judge(limit: int):
         size = np.concatenate([np.diff(_unpacked(x, n), prepend=0)
                                for x, n in zip(table["ends"].to_pylist(), sizes)]) + WINDOW - 1
         size = np.bincount(gram[shared], size[shared], len(values))
-        order = np.argsort(size, kind="stable")
-        large = np.empty(len(values), bool)
-        large[order] = np.cumsum(size[order]) > limit
-        dealt = shared & large[gram]
+        dealt = shared & (size > limit)[gram]
         shared &= ~dealt
+        sort = np.cumsum(np.where(size > limit, 0, size)) // limit
+        edges = values[1:][np.diff(sort) > 0].tobytes()
         rows, at = [], 0
         for part, bucket, n in zip(table["part"].to_pylist(), table["bucket"].to_pylist(), sizes):
             rows.append((part, bucket, n, *(np.packbits(x[at:at + n]).tobytes()
-                                            for x in (covered, shared, dealt))))
+                                            for x in (covered, shared, dealt)), edges))
             at += n
         return _rows(_JUDGED, rows)
     return run
@@ -273,22 +276,25 @@ def _send(n: int):
             own = order[at[x["bucket"]]:at[x["bucket"] + 1]]
             covered[own] = _bits(x["covered"], x["n"])
             dealt[own] = _bits(x["dealt"], x["n"])
-            own = own[_bits(x["disputed"], x["n"])]
-            if len(own):
+            disputed = own[_bits(x["disputed"], x["n"])]
+            gram = (part.gram[part.first[disputed]] >> np.uint64(32)).astype(np.uint32)
+            sort = np.searchsorted(np.frombuffer(x["edges"], np.uint32), gram, "right")
+            for k in np.unique(sort):
+                own = disputed[sort == k]
                 segment = part.first[own]
                 begin = part.offsets[part.text[segment]] + part.begin[segment]
                 size = part.windows[segment] + WINDOW - 1
                 where = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
-                rows.append((x["bucket"], number, None, None, own.astype(np.int32).tobytes(),
+                rows.append((x["bucket"], int(k), number, None, None, own.astype(np.int32).tobytes(),
                              _packed(part.docs[part.text[segment]]), size.astype(np.int32).tobytes(),
                              part.data[where].tobytes(), None))
         if dealt.any():
             windows = part.dealt(np.flatnonzero(dealt), n)
             for b in np.flatnonzero(np.diff(windows.at)):
                 own = slice(*windows.at[b:b + 2])
-                rows.append((b, number, None, None, None, _packed(windows.earliest[own]), None,
+                rows.append((b, -1, number, None, None, None, _packed(windows.earliest[own]), None,
                              None, windows.hashes[:, own].tobytes()))
-        rows.append((number, number, np.packbits(covered).tobytes(), np.packbits(dealt).tobytes(),
+        rows.append((number, -1, number, np.packbits(covered).tobytes(), np.packbits(dealt).tobytes(),
                      None, None, None, None, None))
         return _rows(_SENT, rows)
     return run
@@ -479,7 +485,7 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     found = texts.groupBy("part").applyInArrow(_find(n), _FOUND)
     judged = found.groupBy("bucket").applyInArrow(_judge(SORTED_BYTES), _JUDGED)
     sent = texts.groupBy("part").cogroup(judged.groupBy("part")).applyInArrow(_send(n), _SENT)
-    spans = sent.groupBy("bucket").applyInArrow(_sort_suffixes, _SPANS)
+    spans = sent.groupBy("bucket", "sort").applyInArrow(_sort_suffixes, _SPANS)
     rows = T.StructType([texts.schema["doc_id"], texts.schema["other"]]
                         + [T.StructField(x, T.LongType()) for x in ("n_bytes", "n_removed", "n_spans")]
                         + [T.StructField("kept", T.BinaryType())])
