@@ -19,10 +19,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .samples import complete_rows
+
 RESULT_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("step", T.IntegerType()),
@@ -298,6 +300,23 @@ def predictions_of(result: DataFrame) -> DataFrame:
         "symbol", "step", "fold", "label_date", "y_true", "y_pred")
 
 
+def newest_windows(panel: DataFrame, features: Sequence[str], target: str = "close",
+                   look_back: int = 60) -> DataFrame:
+    """Each key's newest ``look_back`` complete rows, as a sample whose label isn't known yet.
+
+    ``label_date`` and ``y`` are the date and the target of its newest row. Keys with fewer
+    complete rows have none."""
+    latest = Window.partitionBy("symbol").orderBy(F.desc("date"))
+    values = F.array(*[F.col(c).cast("double") for c in features])
+    return (complete_rows(panel, [*features, target]).withColumn("_n", F.row_number().over(latest))
+            .where(F.col("_n") <= look_back).groupBy("symbol")
+            .agg(F.sort_array(F.collect_list(F.struct("date", values.alias("x")))).alias("rows"),
+                 F.max(F.struct("date", F.col(target).cast("double").alias("y"))).alias("newest"))
+            .where(F.size("rows") == look_back)
+            .select("symbol", F.col("newest.date").alias("label_date"), F.col("rows.x").alias("x"),
+                    F.array("newest.y").alias("y")))
+
+
 def score_linear(samples: DataFrame, models: DataFrame) -> DataFrame:
     """Predict samples with saved linear models, in price units, without refitting.
 

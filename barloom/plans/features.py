@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from ..functions.columns import clip, log1p_safe, safe_ratio
 from ..operators import features as FT
 from ..operators.indicators import forward_fill, with_diff
+from ..operators.profile import null_counts
 from ..schema import DEFAULT_CUTOFF, PANEL_NUMERIC, PCA_PRICE_COLUMNS
-from ..session import materialize, scratch_path
+from ..session import materialize, report, scratch_path
+from ..sources.versions import replace_table
 from .common import PANEL_SQL, PANEL_WITHOUT_RECURRENCES_SQL, bars, correlation_sql, panel
 
 
@@ -148,6 +150,38 @@ def preprocess_panel(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_C
     return p.drop(*dropped, *[f"z_{c}" for c in dropped])
 
 
+def write_training_table(spark: SparkSession, data_dir: str, table_path: str | None = None,
+                         cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Stores the model-ready table of :func:`preprocess_panel`; returns what it holds.
+
+    A table of an earlier run at ``table_path`` is replaced: readers that open it by
+    :func:`barloom.sources.versions.read_current` see the old table until the new one is whole.
+    One row per symbol and split: rows, first and last date, and the mean of the label. Missing
+    values per stored column are logged."""
+    path = table_path or scratch_path(spark, "training_table")
+    stored = replace_table(preprocess_panel(spark, data_dir, cutoff), path)
+    missing = {r["column"]: r["null_count"] for r in null_counts(stored).collect()}
+    report("stored the training table", path=path, missing=missing or "none")
+    return stored.groupBy("symbol", "split").agg(
+        F.count("*").alias("n_rows"), F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"), F.avg("next_close").alias("mean_next_close"))
+
+
+WRITE_TRAINING_TABLE_SQL = f"""
+WITH filled AS (
+  SELECT symbol, date, {", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in PANEL_NUMERIC)}
+  FROM ({PANEL_SQL}) p
+  WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+labelled AS (
+  SELECT symbol, date, lead(close) OVER (PARTITION BY symbol ORDER BY date) AS next_close
+  FROM filled WHERE {" AND ".join(f"{c} IS NOT NULL" for c in PANEL_NUMERIC)})
+SELECT symbol, CASE WHEN date < DATE '2021-01-01' THEN 'train' ELSE 'test' END AS split,
+       CAST(count(*) AS BIGINT) AS n_rows, min(date) AS first_date, max(date) AS last_date,
+       avg(next_close) AS mean_next_close
+FROM labelled WHERE next_close IS NOT NULL GROUP BY ALL
+"""
+
+
 _PANEL = f"WITH p AS ({PANEL_WITHOUT_RECURRENCES_SQL})\n"
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators import backtest as B
 from ..operators import explain as E
 from ..operators import forest as RF
 from ..operators import models as M
@@ -194,6 +195,59 @@ def hyperparameter_sweep(spark: SparkSession, data_dir: str,
     return tagged
 
 
+def backtest_custom_estimator(spark: SparkSession, data_dir: str,
+                              estimator: B.Estimator | None = None, step: int = 200,
+                              out_dir: str | None = None) -> DataFrame:
+    """Walk-forward errors per top-weight symbol of the caller's forecaster.
+
+    ``estimator`` is any object with the two methods of :class:`barloom.operators.backtest.Estimator`;
+    the close is its first feature. The default moves the last close by its mean step. Writes each
+    fold's predictions and the metrics, with status ``error`` for symbols where it failed."""
+    root = out_dir or scratch_path(spark, "custom_backtest")
+    found = B.walk_forward_predictions(top_panel(spark, data_dir), MODEL_FEATURES,
+                                       estimator or B.LastValueDrift(), step, cutoff=DEFAULT_CUTOFF)
+    found = materialize(spark, found, "predictions", f"{root}/predictions")
+    return materialize(spark, B.backtest_errors(found), "metrics", f"{root}/metrics")
+
+
+BACKTEST_CUSTOM_ESTIMATOR_SQL = f"""
+WITH listed AS (
+  SELECT DISTINCT upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol
+  FROM constituents WHERE list_name = 'top_weight'),
+c AS (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY idx) AS newest
+      FROM ({COMPLETE_PANEL_ROWS_SQL}) r WHERE symbol IN (SELECT symbol FROM listed)),
+s AS (SELECT *, avg(close - newest) OVER (PARTITION BY symbol ORDER BY idx
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS drift
+      FROM c WHERE idx >= 60),
+t AS (SELECT *, (row_number() OVER (PARTITION BY symbol ORDER BY idx) - 1) // 200 AS fold
+      FROM s WHERE date >= DATE '2021-01-01'),
+p AS (SELECT *, newest + coalesce(first(drift) OVER (PARTITION BY symbol, fold ORDER BY idx), 0)
+             AS forecast FROM t),
+m AS (SELECT symbol, count(DISTINCT fold) AS n_folds, count(*) AS n_test,
+             avg((forecast - close) ^ 2) AS mse, avg(abs(forecast - close)) AS mae,
+             sum((forecast - close) ^ 2) AS sse, var_pop(close) * count(*) AS sst
+      FROM p GROUP BY symbol)
+SELECT symbol, 'ok' AS status, CAST(n_folds AS INTEGER) AS n_folds, CAST(n_test AS BIGINT) AS n_test,
+       mse, sqrt(mse) AS rmse, mae,
+       CASE WHEN sst > 0 THEN 1 - sse / sst WHEN sse = 0 THEN 1.0 ELSE 0.0 END AS r2
+FROM m
+"""
+
+
+def forecast_next_close(spark: SparkSession, data_dir: str, models_path: str | None = None,
+                        out_path: str | None = None) -> DataFrame:
+    """Each modelled symbol's next, still unknown close, by its saved model.
+
+    The input is the symbol's newest 60 complete panel rows. ``models_path`` is a table that
+    :func:`train_forecasters` stored; nothing is trained then. Writes the forecasts."""
+    models = _saved_models(spark, data_dir, models_path)
+    windows = M.newest_windows(top_panel(spark, data_dir), MODEL_FEATURES, "close", 60)
+    found = M.score_linear(windows, models).select(
+        "symbol", F.col("label_date").alias("as_of_date"), F.col("y_true").alias("last_close"),
+        F.col("y_pred").alias("predicted_close"))
+    return materialize(spark, found, "forecasts", out_path)
+
+
 def last_value_backtest(spark: SparkSession, data_dir: str,
                         cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Naive baseline: the next close predicted as the last input close."""
