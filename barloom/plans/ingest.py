@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import bars as B
+from ..operators import deliveries as D
 from ..schema import BAR_COLUMNS
 from ..session import materialize, report, scratch_path
 from ..sources.files import table_exists, write_table
@@ -110,6 +111,48 @@ SELECT * FROM planned WHERE start_date IS NULL OR start_date <= end_date
 """)
 
 
+def bar_version_history(spark: SparkSession, data_dir: str,
+                        out_path: str | None = None) -> DataFrame:
+    """Every delivered version of each bar with the time it was valid; writes the version table."""
+    return materialize(spark, D.bar_versions(read_landing(spark, data_dir)), "bar_versions", out_path)
+
+
+BAR_VERSION_HISTORY_SQL = f"""
+WITH landed AS (
+  SELECT *, {{'a': open, 'b': high, 'c': low, 'd': close, 'e': volume, 'f': dividends,
+              'g': stock_splits}} AS v
+  FROM ({LANDED_ROWS_SQL}) l WHERE symbol <> ''),
+marked AS (
+  SELECT *, row_number() OVER w AS n, lag(v) OVER w IS DISTINCT FROM v AS differs
+  FROM landed
+  WINDOW w AS (PARTITION BY symbol, date ORDER BY fetched_at, batch_id, landed_symbol, landed_ts))
+SELECT symbol, date, CAST(row_number() OVER w AS BIGINT) AS version, open, high, low, close, volume,
+       dividends, stock_splits, fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to
+FROM marked WHERE n = 1 OR differs
+WINDOW w AS (PARTITION BY symbol, date ORDER BY n)
+"""
+
+
+def plan_history_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols whose stored prices a later dividend or split has made stale."""
+    return D.stale_histories(B.normalize_bars(read_landing(spark, data_dir)))
+
+
+PLAN_HISTORY_REFETCH_SQL = with_bars("""
+, actions AS (
+  SELECT symbol, max(date) AS last_action_date FROM bars
+  WHERE (dividends > 0 AND (isfinite(dividends) OR isinf(dividends)))
+     OR (stock_splits > 0 AND (isfinite(stock_splits) OR isinf(stock_splits)))
+  GROUP BY symbol)
+SELECT symbol, last_action_date, CAST(count(*) AS BIGINT) AS stale_bars,
+       min(date) AS first_stale_date, max(date) AS last_stale_date
+FROM bars JOIN actions USING (symbol)
+WHERE date < last_action_date
+  AND CAST(timezone('America/New_York', fetched_at) AS DATE) < last_action_date
+GROUP BY ALL
+""")
+
+
 def filter_top_universe(spark: SparkSession, data_dir: str,
                         out_path: str | None = None) -> DataFrame:
     """Bars of the top-weight list's symbols, the modelling universe.
