@@ -110,6 +110,13 @@ def universe_symbols(constituents: DataFrame, list_name: str) -> DataFrame:
             .distinct())
 
 
+def symbol_sectors(constituents: DataFrame) -> DataFrame:
+    """Each listed symbol's sector: that of its first line, by ``entry_id``, that names one."""
+    sector = F.regexp_replace("sector", r"^\s+|\s+$", "")
+    rows = constituents.select(clean_symbol("symbol").alias("symbol"), "entry_id", sector.alias("sector"))
+    return first_per_key(rows.where("symbol <> '' AND sector <> ''"), ["symbol"], ["entry_id"], ["sector"])
+
+
 def filter_universe(bars: DataFrame, symbols: DataFrame) -> DataFrame:
     """Bars of the listed symbols (a semi join; AQE broadcasts the list when it is small)."""
     return bars.join(symbols.select("symbol"), "symbol", "left_semi")

@@ -6,7 +6,7 @@ shuffle: exact copies collapse first, then versions of a day, then symbols.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import clean_symbol, exchange_date
@@ -33,6 +33,28 @@ def duplicate_count(landing: DataFrame) -> DataFrame:
                       .alias("duplicate_rows"))
 
 
+def bar_problems(day: str = "day") -> dict[str, Column]:
+    """What can be wrong with a landed row's prices and its trading day, each as a condition."""
+    o, h, lo, c = (F.col(x) for x in PRICES)
+    present = _present("open") & _present("high") & _present("low") & _present("close")
+    nonpositive = F.lit(False)
+    for p in PRICES:
+        nonpositive = nonpositive | (_present(p) & (F.col(p) <= 0))
+    return {"null_price": ~present,
+            "bad_range": present & ((h < lo) | (o < lo) | (o > h) | (c < lo) | (c > h)),
+            "nonpositive": nonpositive,
+            "weekend": F.weekday(day) >= 5}
+
+
+def checked_rows(landing: DataFrame) -> DataFrame:
+    """Landed rows with the ``reasons`` why they can't be published, none for good ones."""
+    found = {"empty_symbol": F.coalesce(clean_symbol("symbol") == "", F.lit(True)),
+             **bar_problems("trading_day")}
+    reasons = F.array_compact(F.array(*[F.when(is_bad, F.lit(name)) for name, is_bad in found.items()]))
+    return (landing.withColumn("trading_day", exchange_date("date"))
+            .withColumn("reasons", reasons).drop("trading_day"))
+
+
 def audit_landing(landing: DataFrame) -> DataFrame:
     """Per clean ticker: landed, repeated and restated rows and impossible prices."""
     raw_cols = [f.name for f in LANDING_SCHEMA.fields]
@@ -40,14 +62,7 @@ def audit_landing(landing: DataFrame) -> DataFrame:
     rows = copies.select(
         clean_symbol("symbol").alias("symbol"), exchange_date("date").alias("day"),
         "n", *VALUE_COLUMNS)
-    all_present = _present("open") & _present("high") & _present("low") & _present("close")
-    o, h, lo, c = (F.col(x) for x in PRICES)
-    bad_range = all_present & ((h < lo) | (o < lo) | (o > h) | (c < lo) | (c > h))
-    any_missing = ~all_present
-    nonpositive = F.lit(False)
-    for p in PRICES:
-        nonpositive = nonpositive | (_present(p) & (F.col(p) <= 0))
-    weekend = F.weekday("day") >= 5
+    found = bar_problems()
 
     def weighted(flag):
         return F.sum(F.when(flag, F.col("n")).otherwise(0)).cast("long")
@@ -55,10 +70,10 @@ def audit_landing(landing: DataFrame) -> DataFrame:
     per_symbol = rows.groupBy("symbol").agg(
         F.sum("n").cast("long").alias("landed_rows"),
         F.sum(F.col("n") - 1).cast("long").alias("repeated_rows"),
-        weighted(any_missing).alias("null_price_rows"),
-        weighted(bad_range).alias("bad_range_rows"),
-        weighted(nonpositive).alias("nonpositive_rows"),
-        weighted(weekend).alias("weekend_rows"),
+        weighted(found["null_price"]).alias("null_price_rows"),
+        weighted(found["bad_range"]).alias("bad_range_rows"),
+        weighted(found["nonpositive"]).alias("nonpositive_rows"),
+        weighted(found["weekend"]).alias("weekend_rows"),
     )
     versions = (rows.groupBy("symbol", "day", *VALUE_COLUMNS).agg(F.lit(1).alias("v"))
                 .groupBy("symbol", "day").agg(F.count(F.lit(1)).alias("versions")))

@@ -115,3 +115,19 @@ def pivot_by_type(attributions: DataFrame, types: list[str]) -> DataFrame:
     wide = chosen.groupBy("feature").pivot("model_type", types).agg(F.first("mean_saliency"))
     ranks = chosen.groupBy("feature").agg(F.max("feature_rank").alias("feature_rank"))
     return wide.join(ranks, "feature").select("feature", *types, "feature_rank")
+
+
+def champions(runs: DataFrame, metrics: DataFrame, test_start: str) -> DataFrame:
+    """Per symbol, its best run by RMSE among the finished ones that can be compared.
+
+    These report errors in price units on the test samples from ``test_start`` on. Ties go to the
+    smaller run_id; errors that are NULL or NaN don't compete."""
+    comparable = runs.where((F.col("status") == "finished") & (F.col("units") == "price")
+                            & (F.col("test_start") == F.to_date(F.lit(test_start))))
+    found = (metrics.where(nan_to_null("rmse").isNotNull()).select("run_id", "symbol", "rmse").distinct()
+             .join(comparable.select("run_id", "model_type", "hyperparam_set"), "run_id"))
+    best = F.min(F.struct("rmse", "run_id", "model_type", "hyperparam_set"))
+    return (found.groupBy("symbol")
+            .agg(F.count_distinct("run_id").alias("n_candidates"), best.alias("best"))
+            .select("symbol", "n_candidates", "best.run_id", "best.model_type", "best.hyperparam_set",
+                    "best.rmse"))

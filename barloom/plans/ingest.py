@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import bars as B
 from ..operators import deliveries as D
+from ..operators.quality import checked_rows
 from ..schema import BAR_COLUMNS
 from ..session import materialize, report, scratch_path
 from ..sources.files import table_exists, write_table
@@ -153,6 +154,93 @@ GROUP BY ALL
 """)
 
 
+ACTIONS_SQL = """
+, priced AS (
+  SELECT *, CASE WHEN dividends > 0 AND (isfinite(dividends) OR isinf(dividends)) THEN dividends END AS paid,
+         CASE WHEN stock_splits > 0 AND (isfinite(stock_splits) OR isinf(stock_splits))
+              THEN stock_splits END AS ratio,
+         last_value(CASE WHEN close > 0 THEN close END IGNORE NULLS) OVER (
+           PARTITION BY symbol ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p
+  FROM bars),
+actions AS (
+  SELECT symbol, date, ratio, CASE WHEN 1 - paid / p > 0 AND 1 - paid / p < 1 THEN 1 - paid / p ELSE 1 END
+         / coalesce(ratio, 1) AS factor
+  FROM priced WHERE paid IS NOT NULL OR ratio IS NOT NULL)
+"""
+
+
+def adjust_bar_history(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """All bars on one price basis, whenever they were fetched; writes the adjusted table."""
+    stored = materialize(spark, B.normalize_bars(read_landing(spark, data_dir)), "bars")
+    return materialize(spark, D.adjusted_bars(stored), "adjusted_bars", out_path)
+
+
+ADJUST_BAR_HISTORY_SQL = with_bars(ACTIONS_SQL + """
+, f AS (
+  SELECT b.symbol, b.date, coalesce(product(a.factor), 1) AS factor, coalesce(product(a.ratio), 1) AS ratio
+  FROM bars b LEFT JOIN actions a ON a.symbol = b.symbol AND a.date > b.date
+       AND a.date > CAST(timezone('America/New_York', b.fetched_at) AS DATE)
+  GROUP BY b.symbol, b.date)
+SELECT symbol, date, factor, open * factor AS open, high * factor AS high, low * factor AS low,
+       close * factor AS close, volume * ratio AS volume
+FROM bars JOIN f USING (symbol, date)
+""")
+
+
+def classify_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each restated bar changed: a dividend or split, or a correction by the vendor."""
+    landing = read_landing(spark, data_dir)
+    return D.classified_restatements(D.bar_versions(landing), B.normalize_bars(landing))
+
+
+CLASSIFY_RESTATEMENTS_SQL = with_bars(ACTIONS_SQL + f"""
+, versions AS ({BAR_VERSION_HISTORY_SQL}),
+pairs AS (
+  SELECT n.*, o.open AS o, o.high AS h, o.low AS l, o.close AS c, o.volume AS v,
+         greatest(n.date, CAST(timezone('America/New_York', o.valid_from) AS DATE)) AS after,
+         CAST(timezone('America/New_York', n.valid_from) AS DATE) AS until
+  FROM versions n JOIN versions o ON n.symbol = o.symbol AND n.date = o.date AND n.version = o.version + 1),
+counted AS (
+  SELECT *, (SELECT count(*) FROM actions a WHERE a.symbol = pairs.symbol AND a.date > after
+             AND a.date <= until) AS n_actions,
+         (SELECT count(ratio) FROM actions a WHERE a.symbol = pairs.symbol AND a.date > after
+             AND a.date <= until) AS n_splits
+  FROM pairs)
+SELECT symbol, date, version, CASE WHEN c <> 0 THEN close / c END AS close_ratio,
+       CASE WHEN n_actions > 0 AND least(open, high, low, close) > 0 AND least(o, h, l, c) > 0
+             AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+             AND o IS NOT NULL AND h IS NOT NULL AND l IS NOT NULL AND c IS NOT NULL
+             AND (open <> o OR high <> h OR low <> l OR close <> c)
+             AND greatest(open / o, high / h, low / l, close / c)
+                 - least(open / o, high / h, low / l, close / c) <= 0.001
+             AND (volume IS NOT DISTINCT FROM v OR n_splits > 0)
+            THEN 'adjustment' ELSE 'correction' END AS cause
+FROM counted
+""")
+
+
+def publish_valid_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each symbol and day the first delivery without a fault; writes the published bars.
+
+    All faulty rows go to a quarantine table beside them, as landed, with their reasons."""
+    root = out_dir or scratch_path(spark, "published")
+    rows = checked_rows(read_landing(spark, data_dir))
+    write_table(rows.where(F.size("reasons") > 0), f"{root}/quarantine")
+    good = rows.where(F.size("reasons") == 0).drop("reasons")
+    return materialize(spark, B.normalize_bars(good), "bars", f"{root}/bars")
+
+
+PUBLISH_VALID_BARS_SQL = f"""
+SELECT symbol, date, open, high, low, close, volume, dividends, stock_splits, batch_id, fetched_at
+FROM ({LANDED_ROWS_SQL}) landed
+WHERE symbol <> '' AND least(open, high, low, close) > 0 AND isodow(date) < 6
+  AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL
+  AND high >= low AND open BETWEEN low AND high AND close BETWEEN low AND high
+QUALIFY row_number() OVER (PARTITION BY symbol, date
+                           ORDER BY fetched_at, batch_id, landed_symbol, landed_ts) = 1
+"""
+
+
 def filter_top_universe(spark: SparkSession, data_dir: str,
                         out_path: str | None = None) -> DataFrame:
     """Bars of the top-weight list's symbols, the modelling universe.

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import profile as P
+from ..operators.bars import symbol_sectors
 from ..operators.indicators import (with_bollinger, with_daily_return, with_return_volatility,
                                     with_rolling_std, with_rsi)
 from ..schema import PANEL_COLUMNS, PANEL_NUMERIC
 from ..session import materialize, scratch_path
 from ..sources.files import write_table
+from ..sources.tables import read_constituents
 from .common import PANEL_SQL, PANEL_WITHOUT_RECURRENCES_SQL, bars, correlation_sql, panel
 
 _PANEL = f"WITH p AS ({PANEL_WITHOUT_RECURRENCES_SQL})\n"
@@ -82,6 +84,28 @@ def volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.mean_ranking(vol, "volatility_20", "symbol", "mean_volatility")
 
 
+def sector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns, RSI and volatility per sector of the membership lists; NULL for symbols without one."""
+    rows = with_rolling_std(with_rsi(with_daily_return(
+        bars(spark, data_dir).select("symbol", "date", "close"))))
+    found = rows.join(symbol_sectors(read_constituents(spark, data_dir)), "symbol", "left")
+    return found.groupBy("sector").agg(
+        F.count_distinct("symbol").alias("n_symbols"), F.count("*").alias("n_rows"),
+        F.avg("daily_return").alias("mean_return"), F.stddev_samp("daily_return").alias("std_return"),
+        F.avg("rsi_14").alias("mean_rsi"), F.avg("volatility_20").alias("mean_volatility"))
+
+
+SECTOR_SUMMARY_SQL = _PANEL + """
+, s AS (SELECT upper(regexp_replace(symbol, '^\\s+|\\s+$', '', 'g')) AS symbol,
+               arg_min(regexp_replace(sector, '^\\s+|\\s+$', '', 'g'), entry_id) AS sector
+        FROM constituents WHERE regexp_replace(sector, '^\\s+|\\s+$', '', 'g') <> '' AND symbol IS NOT NULL
+        GROUP BY 1)
+SELECT sector, count(DISTINCT p.symbol) AS n_symbols, count(*) AS n_rows, avg(daily_return) AS mean_return,
+       stddev_samp(daily_return) AS std_return, avg(rsi_14) AS mean_rsi, avg(volatility_20) AS mean_volatility
+FROM p LEFT JOIN s ON p.symbol = s.symbol GROUP BY sector
+"""
+
+
 def approx_panel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of every numeric panel column."""
     return P.approx_quantiles(panel(spark, data_dir), PANEL_NUMERIC)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import runs as R
+from ..schema import DEFAULT_CUTOFF
 from .common import table
+from .modelling import LAST_VALUE_BACKTEST_SQL, last_value_backtest
 
 SALIENCY_MODEL_TYPES = ["transformer_base", "transformer_lstm", "cnn_transformer"]
 
@@ -51,6 +54,28 @@ FROM j
 """
 
 
+def champion_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each symbol the recorded run with the smallest error, and whether it beats the last close."""
+    best = R.champions(table(spark, data_dir, "model_runs"), table(spark, data_dir, "run_metrics"),
+                       DEFAULT_CUTOFF)
+    naive = last_value_backtest(spark, data_dir).select("symbol", F.col("rmse").alias("naive_rmse"))
+    return best.join(naive, "symbol", "left").withColumn("beats_naive", F.col("rmse") < F.col("naive_rmse"))
+
+
+CHAMPION_MODELS_SQL = f"""
+WITH c AS (
+  SELECT DISTINCT m.symbol, m.run_id, r.model_type, r.hyperparam_set, m.rmse
+  FROM run_metrics m JOIN model_runs r ON m.run_id = r.run_id
+  WHERE r.status = 'finished' AND r.units = 'price' AND r.test_start = DATE '2021-01-01'
+    AND (isfinite(m.rmse) OR isinf(m.rmse))),
+b AS (SELECT *, count(*) OVER (PARTITION BY symbol) AS n_candidates FROM c
+      QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY rmse, run_id) = 1)
+SELECT b.symbol, n_candidates, run_id, model_type, hyperparam_set, b.rmse, n.rmse AS naive_rmse,
+       b.rmse < n.rmse AS beats_naive
+FROM b LEFT JOIN ({LAST_VALUE_BACKTEST_SQL}) n ON b.symbol = n.symbol
+"""
+
+
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean training loss per run and epoch over all symbols and fits."""
     return R.training_history(table(spark, data_dir, "run_losses"))

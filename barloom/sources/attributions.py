@@ -31,9 +31,10 @@ def read_attributions(spark: SparkSession, folder: str) -> DataFrame:
     rows = (spark.read.options(**CSV, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
             .schema("name string, value string").csv(folder).where(place.rlike(_PLACE)))
     kind = F.regexp_extract(place, _PLACE, 3)
+    name = F.coalesce("name", F.lit(""))  # CSV files don't tell an empty name from none
     return rows.select(
         F.regexp_extract(place, _PLACE, 1).cast("long").alias("run_id"),
         F.decode(F.unhex(F.regexp_extract(place, _PLACE, 2)), "UTF-8").alias("symbol"),
-        F.when(kind == "feature", F.col("name")).alias("feature"),
-        F.when(kind == "step", F.col("name").try_cast("int")).alias("step"),
+        F.when(kind == "feature", name).alias("feature"),
+        F.when(kind == "step", name.try_cast("int")).alias("step"),
         nan_to_null(F.col("value").try_cast("double")).alias("value"))
