@@ -36,7 +36,7 @@ WINDOW = 50
 GRAM = 16
 PART_BYTES = 8 << 20
 #: Bytes of segments that are sorted at a time; the last gram may take them to twice as many.
-SORTED_BYTES = 2 << 20
+SORTED_BYTES = 1 << 20
 _LAST = np.iinfo(np.int64).max
 _VALUES = byte_values(False)
 _FOUND = "bucket int, part int, grams binary, contents binary, docs binary, ends binary"
@@ -397,55 +397,68 @@ def _sort_suffixes(table: pa.Table) -> pa.Table:
     return _rows(_SPANS, rows)
 
 
+def widen(gone: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> None:
+    """Marks all bytes of every character that has a marked one, within each text."""
+    inner = (data & 0xC0) == 0x80
+    inner[offsets[:-1][np.diff(offsets) > 0]] = False
+    while True:
+        edge = np.flatnonzero(gone[1:] != gone[:-1]) + 1
+        edge = edge[inner[edge]]  # between two bytes of one character
+        if not len(edge):
+            return
+        gone[edge] = gone[edge - 1] = True
+
+
+def _repeated(part: Part, found: pa.Table, buckets: int) -> np.ndarray:
+    """Which of the part's bytes go, by the findings of all buckets."""
+    covered, dealt, held = np.zeros(len(part.first), bool), np.zeros(len(part.first), bool), {}
+    which, first, windows = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    for x in found.to_pylist():
+        if x["covered"] is not None:
+            covered, dealt = (_bits(x[name], len(covered)) for name in ("covered", "dealt"))
+        elif x["held"] is not None:
+            held[x["bucket"]] = x["held"]
+        else:
+            for out, name in ((which, "which"), (first, "first"), (windows, "windows")):
+                out.append(np.frombuffer(x[name], np.int32))
+    if dealt.any():
+        own = part.dealt(np.flatnonzero(dealt), buckets)
+        earlier = np.concatenate([_bits(held[b], size)
+                                  for b, size in enumerate(np.diff(own.at)) if size])
+        gone = earlier[own.code] | (own.doc > own.earliest[own.code])
+        which.append(own.which[gone].astype(np.int32))
+        first.append(own.place[gone].astype(np.int32))
+        windows.append(np.ones(np.count_nonzero(gone), np.int32))
+    which, first, windows = map(np.concatenate, (which, first, windows))
+    doc = part.docs[part.text]
+    whole = covered[part.content_of] | (doc > doc[part.first][part.content_of])
+    change = np.zeros(len(part.data) + 1, np.int32)
+
+    def mark(begin: np.ndarray, windows: np.ndarray) -> None:
+        np.add.at(change, begin, 1)
+        np.add.at(change, begin + windows + WINDOW - 1, -1)
+
+    at = part.offsets[part.text] + part.begin
+    mark(at[whole], part.windows[whole])
+    # findings hold for every segment with that content whose document is the earliest
+    order = np.argsort(which, kind="stable")
+    which, first, windows = which[order], first[order], windows[order]
+    rest = np.flatnonzero(~whole)
+    low, high = (np.searchsorted(which, part.content_of[rest], side) for side in ("left", "right"))
+    n = high - low
+    finding = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
+    mark(np.repeat(at[rest], n) + first[finding], windows[finding])
+
+    return np.cumsum(change[:-1], dtype=np.int32) > 0
+
+
 def _cut(buckets: int, whole_characters: bool):
     """The part's rows with the bytes that remain."""
     def run(texts: pa.Table, found: pa.Table) -> pa.Table:
         part = Part(texts)
-        covered, dealt, held = np.zeros(len(part.first), bool), np.zeros(len(part.first), bool), {}
-        which, first, windows = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
-        for x in found.to_pylist():
-            if x["covered"] is not None:
-                covered, dealt = (_bits(x[name], len(covered)) for name in ("covered", "dealt"))
-            elif x["held"] is not None:
-                held[x["bucket"]] = x["held"]
-            else:
-                for out, name in ((which, "which"), (first, "first"), (windows, "windows")):
-                    out.append(np.frombuffer(x[name], np.int32))
-        if dealt.any():
-            own = part.dealt(np.flatnonzero(dealt), buckets)
-            earlier = np.concatenate([_bits(held[b], size)
-                                      for b, size in enumerate(np.diff(own.at)) if size])
-            gone = earlier[own.code] | (own.doc > own.earliest[own.code])
-            which.append(own.which[gone].astype(np.int32))
-            first.append(own.place[gone].astype(np.int32))
-            windows.append(np.ones(np.count_nonzero(gone), np.int32))
-        which, first, windows = map(np.concatenate, (which, first, windows))
-        doc = part.docs[part.text]
-        whole = covered[part.content_of] | (doc > doc[part.first][part.content_of])
-        change = np.zeros(len(part.data) + 1, np.int32)
-
-        def mark(begin: np.ndarray, windows: np.ndarray) -> None:
-            np.add.at(change, begin, 1)
-            np.add.at(change, begin + windows + WINDOW - 1, -1)
-
-        at = part.offsets[part.text] + part.begin
-        mark(at[whole], part.windows[whole])
-        # findings hold for every segment with that content whose document is the earliest
-        order = np.argsort(which, kind="stable")
-        which, first, windows = which[order], first[order], windows[order]
-        rest = np.flatnonzero(~whole)
-        low, high = (np.searchsorted(which, part.content_of[rest], side) for side in ("left", "right"))
-        n = high - low
-        finding = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
-        mark(np.repeat(at[rest], n) + first[finding], windows[finding])
-
-        gone = np.cumsum(change[:-1]) > 0
-        if whole_characters and gone.any():
-            opens = (part.data & 0xC0) != 0x80
-            opens[part.offsets[:-1][np.diff(part.offsets) > 0]] = True
-            opens = np.flatnonzero(opens)
-            gone = np.repeat(np.logical_or.reduceat(gone, opens),
-                             np.diff(opens, append=len(gone)))
+        gone = _repeated(part, found, buckets)
+        if whole_characters:
+            widen(gone, part.data, part.offsets)
         kept, removed, spans = [], [], []
         for i, j in zip(part.offsets[:-1], part.offsets[1:]):
             own = gone[i:j]

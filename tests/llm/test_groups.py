@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from barloom.llm import minhash, repeats
@@ -109,3 +110,16 @@ def test_line_after_different_words(spark, monkeypatch):
 
 def test_repeated_passages_of_nothing(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_whole_characters():
+    """A character of which one byte goes goes as a whole, but never one of the next text."""
+    texts = ["a日é", "é𝄞b", ""]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+    for at in range(len(data)):
+        gone = np.zeros(len(data), bool)
+        gone[at] = True
+        repeats.widen(gone, data, offsets)
+        kept = [data[i:j][~gone[i:j]].tobytes().decode() for i, j in zip(offsets, offsets[1:])]
+        assert len("".join(kept)) == len("".join(texts)) - 1
