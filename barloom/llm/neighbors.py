@@ -3,7 +3,7 @@
 Each of several tables rotates the unit vectors at random (signs and a Hadamard transform,
 three times over) and assigns each to the nearest signed axis. A query looks into the axes
 it is nearest to, in every table, and the vectors found there are ranked by their exact
-inner product.
+inner product. Queries that find too few look into all axes of one table, and so at all vectors.
 
 To rank by inner product rather than by angle, vectors are filed by their length's power of
 two; one more coordinate makes up for their length within that class, and queries look into
@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 TABLES = 4
 #: Axes used of each rotation, and the share of their two ends that a query looks into. Where
 #: nearest neighbours are hardly nearer than others, only a wide search finds nine of ten.
@@ -54,7 +56,8 @@ def buckets(x: np.ndarray, table: int, probes: int) -> np.ndarray:
     return np.argsort(-near, axis=1, kind="stable")[:, :probes]
 
 
-def _hashed(query: bool):
+def _hashed(query: bool, whole: bool = False):
+    """The rows by table and axis; with ``whole``, queries look into all axes of one table."""
     def run(batches):
         for batch in batches:
             rows = batch["vector"]
@@ -71,8 +74,8 @@ def _hashed(query: bool):
                     power[:] = 0
                 probes = max(1, round(PROBED * 2 * min(AXES, 1 << int(dim).bit_length()))) if query else 1
                 data = pa.array([v.tobytes() for v in x], pa.binary())
-                for table in range(TABLES):
-                    found = buckets(unit, table, probes)
+                for table in range(1 if whole else TABLES):
+                    found = buckets(unit, table, 2 * AXES if whole else probes)
                     at = pa.array(np.repeat(np.arange(len(x)), found.shape[1]))
                     n = len(at)
                     yield pa.RecordBatch.from_arrays(
@@ -145,7 +148,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     copies = Window.partitionBy("row_key", "vector").orderBy("id")
     stored = (usable(vectors).distinct().withColumn("copy", F.row_number().over(copies))
               .where(F.col("copy") <= k + 1).drop("copy").mapInArrow(_hashed(False), _HASHED))
-    asked = usable(queries).distinct().mapInArrow(_hashed(True), _HASHED)
+    asked = usable(queries).distinct()
+    found = materialize(vectors.sparkSession, _ranked(stored, asked, k), "neighbours")
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    short = asked.join(full, "id", "left_anti")
+    if short.isEmpty():
+        return found
+    return (found.join(full.withColumnRenamed("id", "query_id"), "query_id", "left_semi")
+            .union(_ranked(stored, short, k, whole=True)).select("query_id", "rank", "vec_id", "score"))
+
+
+def _ranked(stored: DataFrame, asked: DataFrame, k: int, whole: bool = False) -> DataFrame:
+    """The k best of the stored vectors that each query meets."""
+    asked = asked.mapInArrow(_hashed(True, whole), _HASHED)
 
     # a row per table, axis and class of length: few, whatever the number of vectors
     filed = stored.groupBy(*_KEYS, "class").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts"))

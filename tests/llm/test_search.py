@@ -31,6 +31,16 @@ def test_nearest(spark, monkeypatch):
     assert {r.query_id for r in got} == set(range(0, 600, 20))
 
 
+def test_few_neighbours(spark):
+    """With fewer vectors than asked for, every query gets all others; without any, there are no rows."""
+    x = np.random.default_rng(4).normal(size=(15, 24))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = neighbors.nearest(vectors, vectors, 20).collect()
+    assert {(r.query_id, r.vec_id) for r in got} == {(i, j) for i in range(15) for j in range(15) if i != j}
+    assert len(got) == 210 and max(r.rank for r in got) == 14
+    assert neighbors.nearest(vectors.limit(0), vectors, 20).count() == 0
+
+
 def test_url_lists(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow")],
                                   "host string, path string, verdict string")
