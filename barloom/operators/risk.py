@@ -51,3 +51,27 @@ def rolling_beta(returns: DataFrame, proxy: str, n: int = 60) -> DataFrame:
     beta = F.covar_samp("daily_return", "index_return").over(latest) / F.var_samp(of_index).over(latest)
     return rows.withColumn("paired", paired).select(
         "symbol", "date", "daily_return", "index_return", F.when(defined, beta).alias(f"beta_{n}"))
+
+
+def trading_days(predictions: DataFrame) -> DataFrame:
+    """What each forecast would have held: ``is_long`` where it exceeds the last known close.
+
+    ``predictions`` needs symbol, label_date, last_close, y_true and y_pred. Days whose closes
+    are not above 0 are left out. A forecast must exceed the close by a millionth of it."""
+    usable = (F.col("last_close") > 0) & (F.col("y_true") > 0)
+    is_long = F.coalesce(F.col("y_pred") - F.col("last_close") > F.col("last_close") * 1e-6, F.lit(False))
+    return predictions.where(usable).select(
+        "symbol", "label_date", "last_close", F.col("y_true").alias("close"),
+        F.col("y_pred").alias("forecast"), is_long.alias("is_long"))
+
+
+def trading_results(days: DataFrame) -> DataFrame:
+    """Per symbol, the return of holding it on long days only, and of holding it throughout."""
+    growth = F.col("close") / F.col("last_close")
+    moved = F.col("close") != F.col("last_close")
+    hit = F.col("is_long") == (F.col("close") > F.col("last_close"))
+    return days.groupBy("symbol").agg(
+        F.count("*").alias("n_days"), F.count_if("is_long").alias("n_long"),
+        F.avg(F.when(moved, hit.cast("double"))).alias("hit_rate"),
+        (F.product(F.when(F.col("is_long"), growth).otherwise(1.0)) - 1).alias("strategy_return"),
+        (F.product(growth) - 1).alias("hold_return"))

@@ -14,7 +14,9 @@ from ..operators import backtest as B
 from ..operators import explain as E
 from ..operators import forest as RF
 from ..operators import models as M
+from ..operators import risk
 from ..operators.bars import filter_universe, universe_symbols
+from ..operators.drift import feature_drift
 from ..operators.indicators import add_indicators
 from ..operators.metrics import regression_metrics
 from ..operators.samples import complete_rows, make_sequences
@@ -248,6 +250,27 @@ def forecast_next_close(spark: SparkSession, data_dir: str, models_path: str | N
     return materialize(spark, found, "forecasts", out_path)
 
 
+def simulate_forecast_trading(spark: SparkSession, data_dir: str, step: int = 200,
+                              out_dir: str | None = None) -> DataFrame:
+    """Per symbol, what holding it only on days with a rising forecast would have returned.
+
+    Uses the predictions of the walk-forward backtest. Writes each day's position and the results."""
+    root = out_dir or scratch_path(spark, "trading")
+    panel = materialize(spark, top_panel(spark, data_dir), "panel")
+    found = M.predictions_of(M.ridge_pass(M.model_input(panel, RIDGE_PANEL), RIDGE_PANEL, [step]))
+    series = Window.partitionBy("symbol").orderBy("date")
+    closes = complete_rows(panel, MODEL_FEATURES).select(
+        "symbol", F.col("date").alias("label_date"), F.lag("close").over(series).alias("last_close"))
+    days = materialize(spark, risk.trading_days(found.join(closes, ["symbol", "label_date"])),
+                       "positions", f"{root}/positions")
+    return materialize(spark, risk.trading_results(days), "results", f"{root}/results")
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """How far each modelled symbol's features have left the range and distribution of training."""
+    return feature_drift(top_panel(spark, data_dir), MODEL_FEATURES, cutoff)
+
+
 def last_value_backtest(spark: SparkSession, data_dir: str,
                         cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Naive baseline: the next close predicted as the last input close."""

@@ -7,6 +7,7 @@ import pytest
 from barloom.operators import deliveries as D
 from barloom.operators import risk
 from barloom.operators.bars import normalize_bars
+from barloom.operators.drift import feature_drift
 from barloom.operators.quality import checked_rows
 from barloom.schema import LANDING_SCHEMA
 
@@ -93,3 +94,20 @@ def test_gaps_do_not_blank_later_betas(spark):
     got = {(r.symbol, r.date): r.beta_3 for r in risk.rolling_beta(returns, " ix", 3).collect()}
     assert [got["A", day(i)] for i in range(6)] == [None, None, None, *[pytest.approx(2)] * 3]
     assert [got["IX", day(i)] for i in range(6)] == [None, None, *[pytest.approx(1)] * 4]
+
+
+def test_trading(spark):
+    """Long on days 1 and 3; day 4 doesn't move, and day 5 has no usable close."""
+    rows = [("A", day(i), *r) for i, r in enumerate([(10.0, 11.0, 10.5), (11.0, 10.0, 10.9), (10.0, 8.0, 12.0),
+                                                     (8.0, 8.0, None), (8.0, 0.0, 9.0)])]
+    days = risk.trading_days(spark.createDataFrame(
+        rows, "symbol string, label_date date, last_close double, y_true double, y_pred double"))
+    got = tuple(risk.trading_results(days).first())
+    assert got == ("A", 4, 2, pytest.approx(2 / 3), pytest.approx(1.1 * 0.8 - 1), pytest.approx(8 / 10 - 1))
+
+
+def test_drift(spark):
+    rows = [(s, day(i), float(v)) for s in ("A", "B") for i, v in enumerate([1, 2, 3, 4, 3, 4, 5, 6])]
+    rows = spark.createDataFrame(rows, "symbol string, date date, close double").where("symbol = 'A' OR close < 3")
+    got = feature_drift(rows, ["close"], "2020-03-05").collect()
+    assert [tuple(r) for r in got] == [("A", "close", 4, 4, 0.0, 0.5, 0.5)]
