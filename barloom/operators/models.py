@@ -166,7 +166,7 @@ def _prediction_rows(symbol: str, step: int | None, fold: int, days: np.ndarray,
     return pa.table([given.get(f.name, pa.nulls(n, f.type)) for f in schema], schema=schema)
 
 
-def _fit_group(table, cfg: RidgeConfig, cfg_steps=None, chunk: int = 512):
+def _fit_group(table, cfg: RidgeConfig, cfg_steps=None, chunk: int = 512, predict: bool = True):
     """All fits and predictions of one key, for every retraining step, as result rows.
 
     The expanding training sets of all steps are prefixes of one sample order,
@@ -255,7 +255,7 @@ def _fit_group(table, cfg: RidgeConfig, cfg_steps=None, chunk: int = 512):
                                "loss": model[2], "status": "ok"})
             except Exception as exc:  # one key's failure must not stop the others
                 models.append({**row, "status": "error", "error": f"fit failed: {exc}"})
-        for a in range(start, stop, chunk):
+        for a in range(start, stop if predict else start, chunk):
             z = min(a + chunk, stop)
             pred = None
             if model is not None and has_scaler:
@@ -274,8 +274,8 @@ def model_input(panel: DataFrame, cfg: RidgeConfig) -> DataFrame:
 
 
 def ridge_pass(rows: DataFrame, cfg: RidgeConfig,
-               steps: Sequence[int] | None = None) -> DataFrame:
-    """Fit per key (and per retraining step) and predict its test samples.
+               steps: Sequence[int] | None = None, predict: bool = True) -> DataFrame:
+    """Fit per key (and per retraining step) and, unless told not to, predict its test samples.
 
     Without ``steps`` one model per key is fitted on its training samples and
     scores every test sample. With ``steps`` each key is backtested once per
@@ -285,7 +285,7 @@ def ridge_pass(rows: DataFrame, cfg: RidgeConfig,
     step_list = [int(s) for s in steps] if steps else None
 
     def run(table):
-        return _fit_group(table, cfg, step_list)
+        return _fit_group(table, cfg, step_list, predict=predict)
 
     return rows.groupBy("symbol").applyInArrow(run, RESULT_SCHEMA)
 

@@ -33,11 +33,14 @@ def column_positions(spark: SparkSession, cols: Sequence[str],
     return spark.createDataFrame(rows, schema)
 
 
-def dataset_summary(panel: DataFrame, key: str = "symbol", ts: str = "date") -> DataFrame:
-    """One row: rows, columns, distinct keys and the date range."""
+def dataset_summary(panel: DataFrame, columns: int | None = None, key: str = "symbol",
+                    ts: str = "date") -> DataFrame:
+    """One row: rows, columns, distinct keys and the date range.
+
+    ``columns`` is given where ``panel`` holds only the keys of a wider table."""
     return panel.agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),
-        F.lit(len(panel.columns)).cast("int").alias("n_columns"),
+        F.lit(columns or len(panel.columns)).cast("int").alias("n_columns"),
         F.count_distinct(key).cast("long").alias("n_symbols"),
         F.min(ts).alias("first_date"), F.max(ts).alias("last_date"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import clip, log1p_safe, safe_ratio
 from ..operators import features as FT
-from ..operators.indicators import forward_fill, with_diff
+from ..operators.indicators import forward_fill, with_daily_return, with_diff, with_rsi
 from ..operators.profile import null_counts
 from ..schema import DEFAULT_CUTOFF, PANEL_NUMERIC, PCA_PRICE_COLUMNS
 from ..session import materialize, report, scratch_path
@@ -41,7 +41,8 @@ def standardize_features(spark: SparkSession, data_dir: str, cutoff: str = DEFAU
 def minmax_scale_global(spark: SparkSession, data_dir: str,
                         cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """RSI and daily return scaled to [0, 1] with training-period min and max."""
-    p = materialize(spark, panel(spark, data_dir), "panel")
+    p = with_daily_return(with_rsi(bars(spark, data_dir).select("symbol", "date", "close")))
+    p = materialize(spark, p, "rsi-and-returns")
     scaler = FT.MinMaxScaler.fit(_train(p, cutoff), ["rsi_14", "daily_return"])
     return scaler.transform(p).select("symbol", "date", "rsi_14_scaled", "daily_return_scaled")
 

@@ -262,7 +262,7 @@ SELECT symbol, date, CAST(isodow(date) - 1 AS INTEGER) AS day_of_week,
 
 def log_volume_obv(spark: SparkSession, data_dir: str) -> DataFrame:
     """log(1 + volume) and log(1 + |obv|) on unscaled values."""
-    p = panel(spark, data_dir)
+    p = I.with_obv(_bars(spark, data_dir))
     return p.select("symbol", "date", log1p_safe("volume").alias("log_volume"),
                     log1p_safe(F.abs(F.col("obv"))).alias("log_abs_obv"))
 

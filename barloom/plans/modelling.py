@@ -55,8 +55,8 @@ def _ohlcv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fitted_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model rows of one ridge forecaster per top-weight symbol, with scalers and loss."""
-    result = M.ridge_pass(M.model_input(top_panel(spark, data_dir), RIDGE_PANEL), RIDGE_PANEL)
-    return M.models_of(result)
+    return M.models_of(M.ridge_pass(M.model_input(top_panel(spark, data_dir), RIDGE_PANEL), RIDGE_PANEL,
+                                    predict=False))
 
 
 def fit_symbol_forecasters(spark: SparkSession, data_dir: str,
@@ -124,14 +124,19 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str,
                        out_path)
 
 
-def feature_saliency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean absolute gradient per symbol and feature of the linear stand-in."""
-    return E.linear_feature_saliency(fitted_forecasters(spark, data_dir), MODEL_FEATURES)
+def feature_saliency(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
+    """Mean absolute gradient per symbol and feature of the linear stand-in.
 
+    ``models_path`` is a table that :func:`train_forecasters` stored; nothing is trained then."""
+    models = load_models(spark, models_path) if models_path else fitted_forecasters(spark, data_dir)
+    return E.linear_feature_saliency(models, MODEL_FEATURES)
 
-def temporal_saliency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Absolute gradient per symbol and look-back step, averaged over features."""
-    return E.linear_temporal_saliency(fitted_forecasters(spark, data_dir), MODEL_FEATURES)
+
+def temporal_saliency(spark: SparkSession, data_dir: str, models_path: str | None = None) -> DataFrame:
+    """Absolute gradient per symbol and look-back step, averaged over features; models as in
+    :func:`feature_saliency`."""
+    models = load_models(spark, models_path) if models_path else fitted_forecasters(spark, data_dir)
+    return E.linear_temporal_saliency(models, MODEL_FEATURES)
 
 
 def backtest(spark: SparkSession, data_dir: str, steps: list[int]) -> DataFrame:
@@ -305,7 +310,7 @@ def chronological_split_forecast(spark: SparkSession, data_dir: str,
 
 def chronological_split_saliency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-feature saliency of each symbol's OHLCV model."""
-    result = M.ridge_pass(_ohlcv_rows(spark, data_dir), RIDGE_OHLCV)
+    result = M.ridge_pass(_ohlcv_rows(spark, data_dir), RIDGE_OHLCV, predict=False)
     return E.linear_feature_saliency(M.models_of(result), OHLCV)
 
 
@@ -313,6 +318,13 @@ def _forest_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return RF.forest_samples(_ohlcv_rows(spark, data_dir), OHLCV, 60, 0.8)
 
 
+def stored_by_symbol(samples: DataFrame) -> DataFrame:
+    """The samples as a table with a folder for each symbol, so that each fit reads only its own."""
+    path = scratch_path(samples.sparkSession, "samples")
+    write_table(samples, path, partition_by=["symbol"])
+    return samples.sparkSession.read.schema(samples.schema).parquet(path).select(samples.columns)
+
+
 def _forest_status(symbols: DataFrame, samples: DataFrame, pred: DataFrame | None,
                    status: DataFrame) -> DataFrame:
     """One row per symbol, also for those whose series is too short for a sample."""
@@ -347,7 +359,7 @@ def forest_forecast_per_symbol(spark: SparkSession, data_dir: str,
     per-symbol feature importances.
     """
     root = out_dir or scratch_path(spark, "forests")
-    samples = materialize(spark, _forest_samples(spark, data_dir), "samples")
+    samples = stored_by_symbol(_forest_samples(spark, data_dir))
     keys = [r["symbol"] for r in samples.select("symbol").distinct().collect()]
     pred, imps, status = RF.fit_per_key(samples, sorted(keys), model_dir=f"{root}/models")
     _save_scalers(samples, f"{root}/scalers")
@@ -356,9 +368,14 @@ def forest_forecast_per_symbol(spark: SparkSession, data_dir: str,
                        f"{root}/metrics")
 
 
-def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impurity importance of each lagged OHLCV input, averaged over per-symbol forests."""
-    samples = materialize(spark, _forest_samples(spark, data_dir), "samples")
+def forest_importance(spark: SparkSession, data_dir: str, importances_path: str | None = None) -> DataFrame:
+    """Impurity importance of each lagged OHLCV input, averaged over per-symbol forests.
+
+    ``importances_path`` is the table ``importances`` that :func:`forest_forecast_per_symbol`
+    stored; no forest is fitted then."""
+    if importances_path:
+        return E.mean_importance(spark.read.parquet(importances_path))
+    samples = stored_by_symbol(_forest_samples(spark, data_dir))
     keys = [r["symbol"] for r in samples.select("symbol").distinct().collect()]
     _, imps, _ = RF.fit_per_key(samples, sorted(keys), predict=False)
     named = RF.importance_names(imps, OHLCV, 60)

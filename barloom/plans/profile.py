@@ -20,7 +20,7 @@ _PANEL = f"WITH p AS ({PANEL_WITHOUT_RECURRENCES_SQL})\n"
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row shape of the panel: rows, columns, symbols and date range."""
-    return P.dataset_summary(panel(spark, data_dir))
+    return P.dataset_summary(bars(spark, data_dir), len(PANEL_COLUMNS))  # a panel row per bar
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

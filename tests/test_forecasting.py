@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators import backtest as B
 from barloom.operators import models as M
-from barloom.plans import features, modelling
+from barloom.plans import features, indicators, modelling, profile
 from barloom.sources.versions import published, read_current, replace_table
 
 from .conftest import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -86,6 +86,8 @@ def test_forecast_uses_saved_models_only(spark, sf_dir, monkeypatch):
 
     monkeypatch.setattr(M, "ridge_pass", never)
     got = {r.symbol: r for r in modelling.forecast_next_close(spark, sf_dir, models).collect()}
+    assert modelling.feature_saliency(spark, sf_dir, models).count() == 21 * len(got)
+    assert modelling.temporal_saliency(spark, sf_dir, models).count() == 60 * len(got)
     saved = {r.symbol: r for r in modelling.load_models(spark, models).where("status = 'ok'").collect()}
     assert got.keys() == saved.keys() and got
     panel = modelling.top_panel(spark, sf_dir).dropna(subset=modelling.MODEL_FEATURES).toPandas()
@@ -114,3 +116,18 @@ def test_tables_are_replaced_whole(spark):
     assert replace_table(read_current(spark, path).selectExpr("id + 10 AS id"), path).count() == 3
     assert {r.id for r in read_current(spark, path).collect()} == {10, 11, 12}
     assert {r.id for r in before.collect()} == {0, 1, 2} and len(published(spark, path)) == 2
+
+
+def test_fits_read_their_own_symbol(spark):
+    """Symbols that look like numbers or hold odd characters come back, each from its own folder."""
+    rows = spark.createDataFrame([("007", 1), ("A/B c", 2), ("1e5", 3)], "symbol string, x int")
+    stored = modelling.stored_by_symbol(rows)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.collect()))
+    one = stored.where("symbol = '007'")
+    assert one.collect() == [("007", 1)] and "PartitionFilters: [isnotnull(symbol" in one._jdf.queryExecution().toString()
+
+
+def test_short_views_skip_the_recurrences(spark, sf_dir):
+    """Queries on a few columns don't run the panel's passes in Python."""
+    for query in (profile.dataset_summary, indicators.log_volume_obv):
+        assert "Arrow" not in query(spark, sf_dir)._jdf.queryExecution().toString()
