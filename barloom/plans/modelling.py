@@ -14,7 +14,7 @@ from ..operators import backtest as B
 from ..operators import explain as E
 from ..operators import forest as RF
 from ..operators import models as M
-from ..operators import risk
+from ..operators import risk, windows
 from ..operators.bars import filter_universe, universe_symbols
 from ..operators.drift import feature_drift
 from ..operators.indicators import add_indicators
@@ -24,6 +24,7 @@ from ..schema import DEFAULT_CUTOFF, MODEL_FEATURES, OHLCV
 from ..session import materialize, scratch_path
 from ..sources.files import write_table
 from ..sources.tables import read_constituents
+from ..sources.versions import new_version, publish, published
 from .common import COMPLETE_PANEL_ROWS_SQL, bars
 
 RIDGE_PANEL = M.RidgeConfig(features=tuple(MODEL_FEATURES))
@@ -248,8 +249,8 @@ def forecast_next_close(spark: SparkSession, data_dir: str, models_path: str | N
     The input is the symbol's newest 60 complete panel rows. ``models_path`` is a table that
     :func:`train_forecasters` stored; nothing is trained then. Writes the forecasts."""
     models = _saved_models(spark, data_dir, models_path)
-    windows = M.newest_windows(top_panel(spark, data_dir), MODEL_FEATURES, "close", 60)
-    found = M.score_linear(windows, models).select(
+    newest = M.newest_windows(top_panel(spark, data_dir), MODEL_FEATURES, "close", 60)
+    found = M.score_linear(newest, models).select(
         "symbol", F.col("label_date").alias("as_of_date"), F.col("y_true").alias("last_close"),
         F.col("y_pred").alias("predicted_close"))
     return materialize(spark, found, "forecasts", out_path)
@@ -276,6 +277,24 @@ def feature_drift_report(spark: SparkSession, data_dir: str, cutoff: str = DEFAU
     return feature_drift(top_panel(spark, data_dir), MODEL_FEATURES, cutoff)
 
 
+def export_training_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Each modelled symbol's scaled windows as files for outside trainers; reports what they hold.
+
+    A run stores ``windows`` and ``scalers`` together as the newest version in ``out_dir``; the last
+    of :func:`barloom.sources.versions.published` is the folder to train from."""
+    root = out_dir or scratch_path(spark, "training_windows")
+    version = new_version(spark, root)
+    panel = materialize(spark, top_panel(spark, data_dir), "panel")
+    fitted = materialize(spark, windows.scalers(panel, MODEL_FEATURES, "close", cutoff), "scalers",
+                         f"{version}/scalers")
+    write_table(windows.scaled_windows(panel, fitted, MODEL_FEATURES, cutoff=cutoff), f"{version}/windows",
+                partition_by=["split"])
+    publish(spark, version)
+    stored = spark.read.schema(windows.WINDOWS).parquet(f"{published(spark, root)[-1]}/windows")
+    return windows.window_report(stored)
+
+
 def last_value_backtest(spark: SparkSession, data_dir: str,
                         cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Naive baseline: the next close predicted as the last input close."""

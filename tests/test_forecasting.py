@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,3 +132,21 @@ def test_short_views_skip_the_recurrences(spark, sf_dir):
     """Queries on a few columns don't run the panel's passes in Python."""
     for query in (profile.dataset_summary, indicators.log_volume_obv):
         assert "Arrow" not in query(spark, sf_dir)._jdf.queryExecution().toString()
+
+
+def test_exported_windows(spark, sf_dir):
+    """The files hold the samples of the models' own scalers, and a rerun replaces them."""
+    folder = tempfile.mkdtemp() + "/windows"
+    first = rows_of_spark(modelling.export_training_windows(spark, sf_dir, folder))
+    assert_same_rows(rows_of_spark(modelling.export_training_windows(spark, sf_dir, folder)), first, 2)
+    models = {r.symbol: r for r in modelling.fitted_forecasters(spark, sf_dir).collect()}
+    panel = modelling.top_panel(spark, sf_dir).dropna(subset=modelling.MODEL_FEATURES).toPandas()
+    assert {r[0] for r in first} <= set(models) and len(first) > 1
+    for symbol, split, n, start, end, mean_input, mean_label in first:
+        rows, model = panel[panel.symbol == symbol].sort_values("date"), models[symbol]
+        low, high = np.array(model.feature_min), np.array(model.feature_max)
+        x = (rows[modelling.MODEL_FEATURES].astype(float).to_numpy() - low) / (high - low)
+        at = [i for i in range(60, len(rows)) if (rows.date.iloc[i] < dt.date(2021, 1, 1)) == (split == "train")]
+        assert (n, start, end) == (len(at), rows.date.iloc[at[0]], rows.date.iloc[at[-1]])
+        assert mean_input == pytest.approx(np.mean([x[i - 60:i].mean() for i in at]), abs=1e-5)
+        assert mean_label == pytest.approx(x[at, 0].mean(), abs=1e-5)
