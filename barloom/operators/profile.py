@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
 from .order_stats import interpolated_quantiles, order_statistics
 
 
@@ -197,7 +198,8 @@ def mean_ranking(df: DataFrame, col: str = "volatility_20", key: str = "symbol",
                  out: str = "mean_volatility") -> DataFrame:
     """Mean of a column per key, ranked ascending (ties by key); all-NULL keys absent."""
     from .ranking import global_row_number
-    means = (df.groupBy(key).agg(F.avg(col).alias(out)).where(F.col(out).isNotNull()))
+    means = df.groupBy(key).agg(F.avg(col).alias(out)).where(F.col(out).isNotNull())
+    means = materialize(df.sparkSession, means, "means")  # ranking reads them three times
     ranked = global_row_number(means, [F.col(out).asc(), F.col(key).asc()], out)
     return ranked.select(key, out, "rank")
 
