@@ -8,7 +8,8 @@ share of equal hashes tells how alike two texts are.
 
 Long texts need sparse subsets and short ones dense ones. Subsets therefore come in levels,
 each half as dense as the one before; a fingerprint holds the hashes of the level that suits
-its number of words and of the next, so texts of neighbouring levels can be compared.
+its number of words and of the next, so texts of neighbouring levels can be compared. One
+more hash stands for the whole lexicon, so that no word of a long text goes unnoticed.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from .textscan import ALPHANUMERIC, Words, blocks, mix, utf8
 #: Words are counted by their hash's first bits, so the lexicon's size has a fixed bound.
 LEXICON_BITS = 22
 SUBSETS = 32
-#: Texts with fewer words of the lexicon are fingerprinted by all their words.
-FEWEST = 4
 
 
 def distinct_words(column: pa.Array):
@@ -80,11 +79,12 @@ def text_fingerprints(column: pa.Array, known: np.ndarray) -> list[str]:
         n = len(at) - 1
         text = np.repeat(np.arange(n), np.diff(at))
         inside = known[_entry(h)]
-        few = np.bincount(text[inside], minlength=n) < FEWEST
-        inside |= few[text]
+        inside |= (np.bincount(text[inside], minlength=n) == 0)[text]
         text, key = text[inside], mix(h[inside] ^ np.uint64(0x5851F42D4C957F2D))
         size = np.bincount(text, minlength=n)
         level = np.ceil(np.log2(np.maximum(size, SUBSETS))).astype(np.int64)
+        whole = np.zeros(n, np.uint64)
+        np.add.at(whole, text, mix(key))
         slots = np.zeros((n, 2 * SUBSETS), np.uint64)
         for k in (0, 1):
             subset = (key >> (64 - level[text] - k).astype(np.uint64)).astype(np.int64)
@@ -94,7 +94,7 @@ def text_fingerprints(column: pa.Array, known: np.ndarray) -> list[str]:
         short[slots == 0] = 0
         lines = short.astype(">u2").tobytes().hex()
         width = 8 * SUBSETS
-        out += [f"{level[i]:02x}{lines[i * width:(i + 1) * width]}" if size[i] else ""
+        out += [f"{level[i]:02x}{whole[i]:016x}{lines[i * width:(i + 1) * width]}" if size[i] else ""
                 for i in range(n)]
     return out
 
@@ -102,8 +102,9 @@ def text_fingerprints(column: pa.Array, known: np.ndarray) -> list[str]:
 def fingerprint(docs: DataFrame, known: np.ndarray, columns: dict[str, str]) -> DataFrame:
     """``docs`` with fingerprints by the lexicon ``known`` in place of text columns.
 
-    ``columns`` maps each text column to the name of its fingerprint. Texts with the same set
-    of words have the same fingerprint. Null texts and texts without words have an empty one."""
+    ``columns`` maps each text column to the name of its fingerprint. Texts have the same
+    fingerprint if they have the same words of the lexicon, however long they are; those with
+    none are known by all their words. Null texts and texts without words have an empty one."""
     shared = docs.sparkSession.sparkContext.broadcast(known)
     docs = docs.drop(*columns.values())
     kept = [c for c in docs.columns if c not in columns]
@@ -122,13 +123,14 @@ def fingerprint(docs: DataFrame, known: np.ndarray, columns: dict[str, str]) ->
 
 def likeness(a: str | Column, b: str | Column) -> Column:
     """How alike two fingerprints are, 0 to 1: the share of equal hashes among the subsets that
-    hold a word of either text. Equal fingerprints, two empty ones too, give 1."""
+    hold a word of either text, the whole lexicon being one of them. Equal fingerprints, two
+    empty ones too, give 1; others give less."""
     a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
     level_a, level_b = (F.conv(F.substring(x, 1, 2), 16, 10).cast("int") for x in (a, b))
 
     def slots(x: Column, own: Column, other: Column) -> Column:
         later = F.when(own < other, F.lit(4 * SUBSETS)).otherwise(F.lit(0))
-        text = x.substr(later + 3, F.lit(4 * SUBSETS))
+        text = x.substr(later + 19, F.lit(4 * SUBSETS))
         return F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)),
                            lambda i: text.substr(i * 4 + 1, F.lit(4)))
 
@@ -138,4 +140,4 @@ def likeness(a: str | Column, b: str | Column) -> Column:
     same = F.filter(pairs, lambda p: p["a"] == p["b"])
     return (F.when(a == b, 1.0)
             .when((a == "") | (b == "") | (F.abs(level_a - level_b) > 1), 0.0)
-            .otherwise(F.coalesce(F.try_divide(F.size(same), F.size(pairs)), F.lit(0.0))))
+            .otherwise(F.size(same) / (F.size(pairs) + 1)))

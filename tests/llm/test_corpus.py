@@ -57,6 +57,19 @@ def test_texts_keep_their_characters(spark):
     assert got == texts | {3: "\ufffd  end"}
 
 
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    names = ["_id", "_key", "_null", "_copy", "row", "row_key", "component", "copies", "missing", "other",
+             "toxicity"]
+    rows = [r for r in corpus() if r[0] is not None]
+    docs = frame(spark, rows).selectExpr("*", *[f"doc_id + {i} AS {c}" for i, c in enumerate(names)])
+    spark.createDataFrame([(3, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        got = kept.collect()
+        assert got and all(r[c] == r.doc_id + i for r in got for i, c in enumerate(names))
+
+
 def test_pipeline(spark, tmp_path):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")

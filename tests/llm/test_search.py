@@ -1,6 +1,11 @@
 """Neighbour search, URL lists, fingerprints and preference examples."""
 
+import random
+import re
+
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from barloom.llm import fingerprints, neighbors, preferences, urlfilter
 
@@ -41,20 +46,48 @@ def test_few_neighbours(spark):
     assert neighbors.nearest(vectors.limit(0), vectors, 20).count() == 0
 
 
-def test_url_lists(spark):
+@pytest.mark.parametrize("filter_keys", [8_000_000, 1])
+def test_url_lists(spark, monkeypatch, filter_keys):
+    """In the second case, the keys are dealt into ranges, each with filters of its own."""
+    monkeypatch.setattr(urlfilter, "FILTER_KEYS", filter_keys)
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow")],
                                   "host string, path string, verdict string")
     urls = {"http://A.net/en/x?q": ("a.net", "/en/x", "a.net/en/", "allow"),
             "http://w.a.net/de/#t": ("w.a.net", "/de/", "net/", "block"),
             "https://b.net": ("b.net", "", None, "allow"), "ftp://internet/": ("internet", "/", None, "allow"),
             "a.net/en/": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow")}
-    pages = spark.createDataFrame([(u, "x") for u in urls] * 2, "url string, rule string")
+    pages = spark.createDataFrame([(u, "x", 1, 2, 3) for u in urls] * 2,
+                                  "url string, rule string, allow int, page int, _allowed int")
     got = urlfilter.judge(pages, rules).collect()
     assert len(got) == 2 * len(urls)
     assert all((r.host, r.path, r.rule, r.verdict) == urls[r.url] for r in got)
+    assert {(r.allow, r.page, r._allowed) for r in got} == {(1, 2, 3)}
+    assert urlfilter.judge(pages.limit(0), rules).count() == 0
     assert urlfilter.judge(pages, rules.limit(0)).where("verdict = 'allow'").count() == 14
 
 
+def test_many_url_rules(spark, monkeypatch):
+    """Verdicts of made-up rules and URLs against the longest rule found one by one."""
+    monkeypatch.setattr(urlfilter, "FILTER_KEYS", 20)
+    pick = random.Random(4)
+    hosts = [".".join(pick.choice("abc") for _ in range(n)) for n in (1, 2, 3) for _ in range(30)]
+    paths = ["/", "/x/", "/y/", "/x/y/"]
+    rules = list({(h, p): (h, p, pick.choice(["allow", "block"]))
+                  for h, p in ((pick.choice(hosts), pick.choice(paths)) for _ in range(60))}.values())
+    urls = [(i, f"http://{pick.choice(hosts)}{pick.choice(paths)}{pick.choice('xyz')}") for i in range(300)]
+    got = urlfilter.judge(spark.createDataFrame(urls, "id int, url string"),
+                          spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
+
+    def by_hand(url):
+        host, path = re.match("http://([^/]*)(.*)", url).groups()
+        fits = [r for r in rules if f".{host}".endswith(f".{r[0]}") and path.startswith(r[1])]
+        best = max(fits, key=lambda r: (len(r[0] + r[1]), r[0].count(".")), default=None)
+        return (best[0] + best[1], best[2]) if best else (None, "allow")
+
+    assert len(got) == 300 and {r.verdict for r in got} == {"allow", "block"}
+    assert all((r.rule, r.verdict) == by_hand(r.url) for r in got)
+
+
 def test_cascade_is_exact(spark):
     universe = spark.range(20_000).selectExpr("cast(id AS string) AS key")
     listed = universe.where("key % 7 = 0")
@@ -74,6 +107,25 @@ def test_fingerprints(spark):
     assert near[0] > 0.5 and near[1:] == [1.0, 1.0, 0.0]
 
 
+def test_fingerprints_cover_all_words(spark):
+    """Few words of the lexicon count like many, and no word of a long text goes unnoticed."""
+    common, rare = [f"common{i}" for i in range(40)], [f"rare{i}" for i in range(2000)]
+    known = np.zeros(1 << fingerprints.LEXICON_BITS, bool)
+    known[[fingerprints._entry(h) for h, _ in fingerprints.distinct_words(pa.array([" ".join(rare)]))][0]] = True
+    texts = {f"few{n}": common + rare[:n] for n in (0, 1, 3, 4, 5)}
+    texts |= {"none": common[:39], "long": rare, "edited": rare[:1980], "one": rare[:1999],
+              "again": rare[::-1] + common, "other": rare[1000:] + common}
+    prints = dict(zip(texts, fingerprints.text_fingerprints(pa.array([" ".join(x) for x in texts.values()]), known)))
+    pairs = [("few3", "few4"), ("few4", "few5"), ("few0", "few1"), ("few0", "none"), ("long", "edited"),
+             ("long", "one"), ("long", "again"), ("long", "other")]
+    rows = spark.createDataFrame([(prints[a], prints[b]) for a, b in pairs], "a string, b string")
+    near = dict(zip(pairs, (r[0] for r in rows.select(fingerprints.likeness("a", "b")).collect())))
+    assert near["few3", "few4"] >= 0.5 and near["few4", "few5"] >= 0.5 and near["few0", "few1"] == 0
+    assert 0.5 < near["few0", "none"] < 1
+    assert 0.8 < near["long", "edited"] < 1 and 0.9 < near["long", "one"] < 1
+    assert near["long", "again"] == 1 and near["long", "other"] < 0.75
+
+
 def test_preference_examples(spark):
     """Conversations made up for the test."""
     ask, hint = ("user", "Hi"), ("assistant", "Yes?")
