@@ -396,8 +396,9 @@ def ingest_bar_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from ..streaming.ingest import read_bar_table, start_ingest
     root = scratch_path(spark, "bar_stream")
-    query = start_ingest(spark, data_dir, f"{root}/table", f"{root}/checkpoint",
-                         glob="bar_landing.parquet")
+    # The landing is one file or a folder of files. Streams read a single file only by a pattern.
+    query = start_ingest(spark, f"{data_dir}/{{bar_landing.parquet}}", f"{root}/table",
+                         f"{root}/checkpoint", glob="*")
     query.awaitTermination()
     return read_bar_table(spark, f"{root}/table")
 

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from barloom.operators.bars import normalize_bars
+from barloom.plans.ingest import ingest_bar_stream
 from barloom.sources.tables import read_landing
 from barloom.streaming.ingest import read_bar_table, start_ingest
 
@@ -64,3 +65,12 @@ def test_restarts_lose_no_bars(spark, small_dir):
     got, want = read_bar_table(spark, table), normalize_bars(land)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_landing_may_be_a_folder_of_files(spark, small_dir, tmp_path):
+    land = read_landing(spark, small_dir)
+    land.repartition(3, "batch_id").write.parquet(str(tmp_path / "bar_landing.parquet"))
+    for folder in (str(tmp_path), small_dir):
+        got, want = ingest_bar_stream(spark, folder), normalize_bars(land)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want.select(got.columns)).isEmpty()
