@@ -181,6 +181,25 @@ def test_forest_per_key_without_test_samples_skips_every_key(spark):
     assert pred.columns == ["symbol", "label_date", "y_true", "y_pred"]
 
 
+def test_forests_are_fitted_on_all_cores(spark, monkeypatch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import SparkContext
+
+    from barloom.operators import forest as RF
+    samples = RF.forest_samples(series(spark, "AAA", 30, 4), ["f1", "f2", "close"], look_back=3)
+    pools = []
+
+    def pool(max_workers):
+        pools.append(max_workers)
+        return ThreadPoolExecutor(max_workers)
+
+    monkeypatch.setattr(RF, "ThreadPoolExecutor", pool)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
+    _, _, status = RF.fit_per_key(samples, ["AAA"], num_trees=2, max_depth=2)
+    assert pools == [12] and dict(status.collect()) == {"AAA": "ok"}
+
+
 def test_every_series_is_reported_and_nothing_is_nan(spark):
     """Made-up series: one without a complete row, one too short, one listed after the cutoff."""
     empty = series(spark, "EMPTY", 20, 3).withColumn("f1", F.lit(None).cast("double"))
