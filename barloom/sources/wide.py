@@ -58,25 +58,24 @@ def read_wide_bars(spark: SparkSession, path: str, fields: Mapping[str, str] = F
     is_header = F.col("value").rlike(f'(^|,)"?{date}"?(,|$)')
     places = _positions(lines.where(is_header), fields, date)
     rows = (lines.where(~is_header).join(places, "file")
-            .select("file", "date_at", F.split(F.replace("value", F.lit('"'), F.lit("")), ",", -1).alias("cells"),
-                    F.explode("series").alias("of")))
-
-    def cell(at: Column) -> Column:
-        return F.get("cells", at)
+            .select("file", "date_at", "series",
+                    F.split(F.replace("value", F.lit('"'), F.lit("")), ",", -1).alias("cells"))
+            .withColumn("date", F.substring(F.get("cells", F.col("date_at")), 1, 10).try_cast("date"))
+            .where(F.col("date") >= F.to_date(F.lit(start))))
+    values = ["open", "high", "low", "close", "volume"]
+    # A bar takes only its own cells along, not the whole line.
+    own = F.transform("series", lambda of: F.struct(
+        of["symbol"].alias("symbol"),
+        *[(F.get("cells", of[c]) if c in fields.values() else F.lit(None).cast("string")).alias(c)
+          for c in values]))
+    rows = rows.select("file", "date", F.inline(own))
 
     def number(column: str) -> Column:
-        if column not in fields.values():
-            return F.lit(None).cast("bigint" if column == "volume" else "double").alias(column)
-        text = cell(F.col(f"of.{column}"))
-        value = nan_to_null(text.try_cast("double"))
+        value = nan_to_null(F.col(column).try_cast("double"))
         if column == "volume":  # vendors write whole numbers beside missing ones as 12.0
-            value = F.coalesce(text.try_cast("bigint"), value.try_cast("bigint"))
+            value = F.coalesce(F.col(column).try_cast("bigint"), value.try_cast("bigint"))
         return value.alias(column)
 
-    values = ["open", "high", "low", "close", "volume"]
-    bars = rows.select(F.col("of.symbol").alias("symbol"),
-                       F.substring(cell(F.col("date_at")), 1, 10).try_cast("date").alias("date"),
-                       *[number(c) for c in values], "file")
-    bars = bars.where((F.col("date") >= F.to_date(F.lit(start)))
-                      & F.coalesce(*[F.col(c).cast("double") for c in values]).isNotNull())
+    bars = rows.select("symbol", "date", *[number(c) for c in values], "file")
+    bars = bars.where(F.coalesce(*[F.col(c).cast("double") for c in values]).isNotNull())
     return first_per_key(bars, ["symbol", "date"], ["file"], values)

@@ -32,6 +32,15 @@ def test_wide_files(spark):
     assert [(r.symbol, r.close) for r in early] == [('A,"B" é', 2.0)]
 
 
+def test_bars_leave_their_line_behind(spark):
+    """What is copied for each symbol of a line doesn't grow with the number of its cells."""
+    folder = tempfile.mkdtemp()
+    write(folder, a="Date,Close A,Close B\n2020-01-02,1,2\n")
+    plan = read_wide_bars(spark, folder)._jdf.queryExecution().executedPlan()
+    made = [line for line in plan.toString().splitlines() if "Generate " in line and "series#" in line]
+    assert made and not any(c in line.split("),")[-1] for line in made for c in ("cells#", "value#"))
+
+
 def test_attribution_files(spark):
     """Run and symbol come back from the path, and other files add nothing."""
     folder = tempfile.mkdtemp() + "/runs"
