@@ -69,11 +69,13 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None
 def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
     model = tokenizer_file("piece_bpe_32k.model", tokenizer)
-    docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    found = sentencepieces.decode(sentencepieces.encode(docs, model), model)
     text = F.translate(F.coalesce("text", F.lit("")), "\u2581", " ")
-    return found.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
-                        (F.col("decoded") == text).alias("restored"))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", F.sha2(text, 256).alias("text_sha256"))
+    # Stored in between, so that a core never runs the Python processes of both steps at once.
+    ids = materialize(spark, sentencepieces.encode(docs, model).drop("text"), "piece-ids")
+    return sentencepieces.decode(ids, model).select(
+        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
+        (F.sha2("decoded", 256) == F.col("text_sha256")).alias("restored"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from barloom.llm import sentencepieces, tokenfile
+from barloom.llm import queries, sentencepieces, tokenfile
 from barloom.llm.vocabulary import WordIds
 
 from .texts import SCHEMA, corpus, frame
@@ -70,6 +70,16 @@ def test_sentence_pieces(spark):
     assert sentencepieces.encode(spark.createDataFrame([], SCHEMA), model).count() == 0
 
 
+def test_sentence_pieces_are_decoded_apart(spark, tmp_path):
+    """Encoding and decoding never hold their Python processes at once; texts are told apart."""
+    path = tokenizer("piece_bpe_32k.model")
+    rows = [(i, t, "en", "s", 1, 1, "x") for i, t in enumerate([*ODD, None])]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.sentence_pieces(spark, str(tmp_path), path)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert [r.restored for r in found.collect()] == [True] * len(rows)
+
+
 def test_unigram_pieces():
     """The best sum of scores over all ways to cut a word, by trying them all."""
     words = ["<unk>", "▁", "a", "b", "ab", "ba", "aba", "▁a", "bb"]
