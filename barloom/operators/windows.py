@@ -28,8 +28,8 @@ def scalers(rows: DataFrame, features: Sequence[str], target: str, cutoff: str)
 
 
 def scaled_windows(rows: DataFrame, scaled_by: DataFrame, features: Sequence[str], target: str = "close",
-                   look_back: int = 60, cutoff: str = "2021-01-01") -> DataFrame:
-    """Every sample of each symbol, scaled by its row of :func:`scalers`.
+                   look_back: int = 60, cutoff: str = "2021-01-01", split: str | None = None) -> DataFrame:
+    """Every sample of each symbol, scaled by its row of :func:`scalers`; with ``split``, only its samples.
 
     ``x`` has the values of ``look_back`` complete rows, oldest first, and ``label`` the next
     row's target. What the scaler can't tell apart, or has no values for, becomes 0; values
@@ -48,17 +48,19 @@ def scaled_windows(rows: DataFrame, scaled_by: DataFrame, features: Sequence[str
         known = high > low
         scaled = np.where(known, (data - low) / np.where(known, high - low, 1), 0).astype(np.float32)
         size = look_back * len(features)
-        x = np.zeros((0, size), np.float32)
-        if n:
-            x = np.lib.stride_tricks.sliding_window_view(scaled[:-1, :-1], look_back, axis=0)
-            x = x.transpose(0, 2, 1).reshape(n, size)
-        labelled = table.slice(table.num_rows - n)
+        labelled, labels = table.slice(table.num_rows - n), scaled[len(scaled) - n:, -1]
         is_train = labelled["date"].to_numpy() < np.datetime64(cutoff)
+        first, last = {None: (0, n), "train": (0, is_train.sum()), "test": (is_train.sum(), n)}[split]
+        x = np.zeros((0, size), np.float32)
+        if first < last:
+            x = np.lib.stride_tricks.sliding_window_view(scaled[:-1, :-1], look_back, axis=0)[first:last]
+            x = x.transpose(0, 2, 1).reshape(last - first, size)
+        labelled, labels, is_train = labelled.slice(first, last - first), labels[first:last], is_train[first:last]
         return pa.table({
             "symbol": labelled["symbol"], "label_date": labelled["date"],
             "split": pa.array(np.where(is_train, "train", "test").tolist(), pa.string()),
-            "x": pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * size), pa.array(x.reshape(-1))),
-            "label": pa.array(scaled[len(scaled) - n:, -1])})
+            "x": pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * size), pa.array(x.reshape(-1))),
+            "label": pa.array(labels)})
 
     return rows.groupBy("symbol").cogroup(scaled_by.groupBy("symbol")).applyInArrow(run, WINDOWS)
 

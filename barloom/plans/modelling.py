@@ -288,8 +288,10 @@ def export_training_windows(spark: SparkSession, data_dir: str, out_dir: str | N
     panel = materialize(spark, top_panel(spark, data_dir), "panel")
     fitted = materialize(spark, windows.scalers(panel, MODEL_FEATURES, "close", cutoff), "scalers",
                          f"{version}/scalers")
-    write_table(windows.scaled_windows(panel, fitted, MODEL_FEATURES, cutoff=cutoff), f"{version}/windows",
-                partition_by=["split"])
+    # A folder per split, written one by one: a partitioned write would sort the wide windows.
+    for split in ("train", "test"):
+        write_table(windows.scaled_windows(panel, fitted, MODEL_FEATURES, cutoff=cutoff, split=split).drop("split"),
+                    f"{version}/windows/split={split}")
     publish(spark, version)
     stored = spark.read.schema(windows.WINDOWS).parquet(f"{published(spark, root)[-1]}/windows")
     return windows.window_report(stored)

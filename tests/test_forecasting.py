@@ -150,3 +150,16 @@ def test_exported_windows(spark, sf_dir):
         assert (n, start, end) == (len(at), rows.date.iloc[at[0]], rows.date.iloc[at[-1]])
         assert mean_input == pytest.approx(np.mean([x[i - 60:i].mean() for i in at]), abs=1e-5)
         assert mean_label == pytest.approx(x[at, 0].mean(), abs=1e-5)
+
+
+def test_windows_are_stored_without_sorting_them(spark, small_dir, monkeypatch):
+    """A partitioned write sorts its rows; each split is written to its own folder instead."""
+    write, partitioned = modelling.write_table, []
+    monkeypatch.setattr(modelling, "write_table", lambda *args, **named: (
+        partitioned.append(named.get("partition_by")), write(*args, **named)))
+    folder = tempfile.mkdtemp() + "/windows"
+    modelling.export_training_windows(spark, small_dir, folder)
+    assert partitioned == [None, None]
+    stored = spark.read.parquet(f"{published(spark, folder)[-1]}/windows")
+    early = F.col("label_date") < F.lit("2021-01-01").cast("date")
+    assert stored.count() and not stored.where((F.col("split") == "train") != early).count()
