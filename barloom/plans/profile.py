@@ -114,18 +114,19 @@ def approx_panel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def eda_profile_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole exploratory profile in one run: every summary table and chart table.
 
-    The panel is built once and persisted; each part is written under
-    ``out_dir`` (a new folder in the work folder by default). Returns an index
-    of the parts with their row counts and paths.
+    The panel is built and stored once, and each part reads only its own columns;
+    each part is written under ``out_dir`` (a new folder in the work folder by
+    default). Returns an index of the parts with their row counts and paths.
     """
     root = out_dir or scratch_path(spark, "eda_profile")
-    p = panel(spark, data_dir).persist()
-    pairs = P.correlation_pairs(p, PANEL_NUMERIC).persist()
+    p = materialize(spark, panel(spark, data_dir), "panel")
+    pairs = materialize(spark, P.correlation_pairs(p, PANEL_NUMERIC), "correlations")
+    described = materialize(spark, P.describe(p, PANEL_NUMERIC), "described")
     bands = with_bollinger(p.select("symbol", "date", "close"), "close", 20, 1.0, prefix="band")
     parts = {
         "dataset_summary": P.dataset_summary(p),
         "null_counts": P.null_counts(p, PANEL_COLUMNS),
-        "describe_columns": P.describe(p, PANEL_NUMERIC),
+        "describe_columns": described,
         "symbol_close_stats": P.group_stats(p, "close"),
         "correlation_matrix": pairs.select("col_a", "col_b", "n_pairs", "r"),
         "correlation_by_symbol": P.correlation_pairs(p, PANEL_NUMERIC, ["symbol"]).select(
@@ -133,7 +134,7 @@ def eda_profile_report(spark: SparkSession, data_dir: str, out_dir: str | None =
         "top_correlations": P.top_correlations(pairs, 5),
         "return_histogram": P.histogram(p, "daily_return", 100),
         "rsi_histogram_by_symbol": P.histogram(p, "rsi_14", 20, ["symbol"]),
-        "indicator_box_stats": P.box_stats(p, ["rsi_14", "macd", "atr_14"]),
+        "indicator_box_stats": P.box_stats(p, ["rsi_14", "macd", "atr_14"], described=described),
         "volatility_ranking": P.mean_ranking(p, "volatility_20"),
         "price_band_view": bands.select("symbol", "date", "close",
                                         F.col("band_middle").alias("band_mid"),
@@ -147,8 +148,6 @@ def eda_profile_report(spark: SparkSession, data_dir: str, out_dir: str | None =
         path = f"{root}/{name}"
         write_table(df, path)
         rows.append((name, spark.read.parquet(path).count(), path))
-    pairs.unpersist()
-    p.unpersist()
     return spark.createDataFrame(rows, "part string, rows long, path string")
 
 

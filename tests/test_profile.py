@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from barloom.operators import profile as P
 from barloom.operators.order_stats import interpolated_quantiles, order_statistics
+from barloom.plans import profile
+
+from .conftest import assert_same_rows, rows_of_spark
 
 
 def _values_frame(spark, groups):
@@ -161,3 +164,13 @@ def test_correlations_merge_uneven_partitions(spark):
         want = np.corrcoef(arr[ok, i], arr[ok, j])[0, 1]
         assert got[(x, y)]["n_pairs"] == ok.sum()
         assert abs(got[(x, y)]["r"] - want) < 1e-9
+
+
+def test_report_finds_quartiles_once(spark, small_dir, monkeypatch, tmp_path):
+    """The box statistics of the whole report take their quartiles from its column summary."""
+    find, calls = P.interpolated_quantiles, []
+    monkeypatch.setattr(P, "interpolated_quantiles", lambda *args, **named: (calls.append(args), find(*args, **named))[1])
+    parts = {r["part"]: r["path"] for r in profile.eda_profile_report(spark, small_dir, str(tmp_path / "report")).collect()}
+    assert len(calls) == 1
+    assert_same_rows(rows_of_spark(spark.read.parquet(parts["indicator_box_stats"])),
+                     rows_of_spark(profile.indicator_box_stats(spark, small_dir)), 1)
