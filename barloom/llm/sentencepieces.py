@@ -25,6 +25,11 @@ from pyspark.sql import types as T
 from .textscan import byte_values, mix, powers, utf8
 from .vocabulary import WordIds, joined_ids, kept, pieces, ranges, text_blocks
 
+#: A text is encoded in arrays of many times its size, in each of an executor's Python processes.
+BLOCK_BYTES = 1 << 20
+#: Words whose ids a process keeps.
+KEPT_WORDS = 500_000
+
 _SPACE = "▁"
 _VALUES = byte_values(False)
 _NORMAL, _UNKNOWN, _CONTROL, _OWN, _BYTE = 1, 2, 3, 4, 6
@@ -253,8 +258,8 @@ class Pieces:
         return out
 
     def encode(self, column: pa.Array, store: WordIds) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of a few megabytes of texts at a time, and where each text's begin."""
-        for texts in text_blocks(column):
+        """Ids of a megabyte of texts at a time, and where each text's begin."""
+        for texts in text_blocks(column, BLOCK_BYTES):
             texts = pc.replace_substring(texts, _SPACE, " ")
             front = pc.if_else(pc.equal(pc.binary_length(texts), 0), "", " ")
             yield joined_ids(store, *pieces(pc.binary_join_element_wise(front, texts, ""), self.cuts, store))
@@ -287,7 +292,7 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
 
     def run(batches):
         vocabulary = shared.value
-        store = kept(key, lambda: WordIds(vocabulary.encode_words))
+        store = kept(key, lambda: WordIds(vocabulary.encode_words, KEPT_WORDS))
         for batch in batches:
             first = 0
             for ids, at in vocabulary.encode(batch["text"], store):

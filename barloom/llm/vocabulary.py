@@ -43,8 +43,8 @@ class WordIds:
 
     ``encode`` maps a list of words to their ids, one word after the other, and counts."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = KEPT_WORDS):
+        self.encode, self.most = encode, most
         self.clear()
 
     def clear(self) -> None:
@@ -58,7 +58,7 @@ class WordIds:
         up, down = powers(len(data) + 1)
         running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_VALUES[data] * up[:-1])])
         wanted = mix((running[offsets[1:]] - running[offsets[:-1]]) * down[offsets[:-1]])
-        if self.words + len(words) > KEPT_WORDS:
+        if self.words + len(words) > self.most:
             self.clear()
         at = np.searchsorted(self.hash, wanted)
         new = np.ones(len(wanted), bool)
@@ -83,10 +83,10 @@ class WordIds:
         return self.place[at] if len(wanted) else np.zeros(0, np.int64)
 
 
-def text_blocks(column: pa.Array) -> Iterator[pa.Array]:
+def text_blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """The column in runs of whole texts of a few megabytes, null as empty."""
     column = column.fill_null("")
-    for first, last in blocks(utf8(column)[1], BLOCK_BYTES):
+    for first, last in blocks(utf8(column)[1], size):
         yield column.slice(first, last - first)
 
 

@@ -94,3 +94,13 @@ def test_unigram_pieces():
         (ids, _), = pieces.encode(pa.array([text]), store)
         assert "".join(words[i] for i in ids) == full
         assert abs(sum(scores[i] for i in ids) - best) < 1e-9
+
+
+def test_sentence_pieces_come_by_the_megabyte():
+    """Large batches are encoded in parts, and a store that is full starts anew."""
+    model = sentencepieces.Pieces(["<unk>", "▁", "a", "b"], [0.0, -1.0, -2.0, -3.0], [2, 1, 1, 1], False)
+    texts = pa.array(["a" * 1000, "b" * 1000] * 1500)
+    found = [list(model.encode(texts, WordIds(model.encode_words, most))) for most in (2, 1000)]
+    assert len(found[0]) == len(found[1]) >= 3
+    for blocks in found:
+        assert np.array_equal(np.concatenate([ids for ids, _ in blocks]), np.tile([1] + [2] * 1000 + [1] + [3] * 1000, 1500))
