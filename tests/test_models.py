@@ -142,6 +142,27 @@ def test_metrics_definitions(spark):
     assert got["C"]["r2"] == 1.0 and got["D"]["r2"] == 0.0
 
 
+def test_forest_samples_are_cut_in_one_pass_and_match_brute_force(spark):
+    from barloom.operators import forest as RF
+    rows = series(spark, "AAA", 23, 6).unionByName(series(spark, "ONE", 4, 7)).unionByName(series(spark, "NONE", 3, 8))
+    samples = RF.forest_samples(rows, ["f1", "f2", "close"], look_back=3)
+    plan = samples._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan
+    got = samples.toPandas().sort_values(["symbol", "sample_index"])
+    assert got["symbol"].tolist() == ["AAA"] * 20 + ["ONE"]
+    mine, one = got[:20], got.iloc[20]
+    data = rows.where("symbol = 'AAA'").orderBy("date").toPandas()
+    values = data[["f1", "f2", "close"]].to_numpy()
+    low, high = values[:19].min(axis=0), values[:19].max(axis=0)  # 16 samples train, on 19 rows
+    scaled = (values - low) / (high - low)
+    assert mine["split"].tolist() == ["train"] * 16 + ["test"] * 4
+    assert mine["label_date"].tolist() == data["date"].tolist()[3:]
+    assert np.allclose(np.stack([v.toArray() for v in mine["features"]]),
+                       [scaled[i:i + 3].ravel() for i in range(20)])
+    assert np.allclose(mine["label"], scaled[3:, 2]) and np.allclose(mine["y_true"], values[3:, 2])
+    assert one["split"] == "test" and not one["features"].toArray().any() and np.isnan(one["close_min"])
+
+
 def test_forest_per_key_matches_direct_fits(spark):
     from barloom.operators import forest as RF
     bars = (series(spark, "AAA", 40, 1).unionByName(series(spark, "BBB", 30, 2))
